@@ -64,7 +64,7 @@ def text_stats(
     """
     keys = list(keys)
     metrics = [m for m in TEXT_STATS if m in metrics]
-    cols = text_columns(df, exclude=keys)
+    cols = text_columns(df)
     fields = {
         "null_count": T.LongType(),
         "distinct_count": T.LongType(),
@@ -105,7 +105,7 @@ def value_counts(df: DataFrame, keys: Sequence[str] = (), k: int = 5) -> DataFra
     group reaches its final task already cut to ``k`` rows per partition.
     """
     keys = list(keys)
-    cols = non_numeric_columns(df, exclude=keys)
+    cols = non_numeric_columns(df)
     out_fields = [
         T.StructField("column", T.StringType()),
         T.StructField("rank", T.IntegerType()),

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumbline.plans import table_profile
+from plumbline.plans import exports, table_profile
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -37,4 +37,12 @@ JOBS: dict[str, Job] = {
     "approx_numeric_median": table_profile.approx_numeric_median,
     "approx_iqr_fences": table_profile.approx_iqr_fences,
     "approx_outlier_summary": table_profile.approx_outlier_summary,
+    "numeric_stats_by_export": exports.numeric_stats_by_export,
+    "text_stats_by_export": exports.text_stats_by_export,
+    "null_counts_by_export": exports.null_counts_by_export,
+    "duplicate_stats_by_export": exports.duplicate_stats_by_export,
+    "outlier_summary_by_export": exports.outlier_summary_by_export,
+    "value_counts_by_export": exports.value_counts_by_export,
+    "table_summary_by_export": exports.table_summary_by_export,
+    "export_load_check": exports.export_load_check,
 }
