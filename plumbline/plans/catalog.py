@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumbline.plans import exports, table_profile
+from plumbline.plans import arrivals, exports, history, landed, runs, table_profile, zone
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -45,4 +45,27 @@ JOBS: dict[str, Job] = {
     "value_counts_by_export": exports.value_counts_by_export,
     "table_summary_by_export": exports.table_summary_by_export,
     "export_load_check": exports.export_load_check,
+    "arrival_events": arrivals.arrival_events,
+    "file_admission": arrivals.file_admission,
+    "admission_summary": arrivals.admission_summary,
+    "admit_arrivals": arrivals.admit_arrivals,
+    "event_redeliveries": arrivals.event_redeliveries,
+    "arrival_lag": arrivals.arrival_lag,
+    "unlisted_arrivals": arrivals.unlisted_arrivals,
+    "report_write_echoes": arrivals.report_write_echoes,
+    "object_state_from_events": arrivals.object_state_from_events,
+    "run_latest_state": runs.run_latest_state,
+    "run_outcomes_daily": runs.run_outcomes_daily,
+    "runs_to_restart": runs.runs_to_restart,
+    "resume_after_stop": runs.resume_after_stop,
+    "job_info": runs.job_info,
+    "ragged_line_report": landed.ragged_line_report,
+    "header_variants": landed.header_variants,
+    "load_report_history": history.load_report_history,
+    "report_numeric_history": history.report_numeric_history,
+    "report_outlier_history": history.report_outlier_history,
+    "daily_quality_trend": history.daily_quality_trend,
+    "report_catalog_upsert": history.report_catalog_upsert,
+    "report_anomaly_model": history.report_anomaly_model,
+    "table_summary_all_tables": zone.table_summary_all_tables,
 }
