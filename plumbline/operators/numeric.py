@@ -64,11 +64,13 @@ def numeric_stats(
     metrics: Sequence[str] = STATS,
     exact: bool = True,
     accuracy: int = 10000,
+    ranked: RankedValues | None = None,
 ) -> DataFrame:
     """One row per (group and) numeric column: keys..., position, column, metrics...
 
     ``metrics`` selects a subset, so a single-statistic query only builds the
     aggregates it needs.  Columns come in schema order of ``position``.
+    ``ranked`` reuses a ranked-values table of the same columns and keys.
     """
     keys = list(keys)
     metrics = [m for m in STATS if m in metrics]
@@ -97,7 +99,8 @@ def numeric_stats(
 
     if "median" in metrics:
         if exact:
-            medians = RankedValues(numeric_long(df, keys, cols), keys + [POSITION]).at_ranks(
+            ranked = ranked or RankedValues(numeric_long(df, keys, cols), keys + [POSITION])
+            medians = ranked.at_ranks(
                 {"median": median_rank}
             ).select(*[column(k) for k in keys], POSITION, "median")
         else:

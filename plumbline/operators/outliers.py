@@ -156,7 +156,9 @@ def outlier_summary_from(
     )
 
 
-def outlier_summary(df: DataFrame, keys: Sequence[str] = (), multiplier: float = 1.5) -> DataFrame:
+def outlier_summary(
+    df: DataFrame, keys: Sequence[str] = (), multiplier: float = 1.5, ranked: RankedValues | None = None
+) -> DataFrame:
     """keys..., position, column, q1, q3, lower, upper, num_outliers, min_outlier, max_outlier.
 
     Only columns with at least one outlier appear.
@@ -170,7 +172,7 @@ def outlier_summary(df: DataFrame, keys: Sequence[str] = (), multiplier: float =
     ]
     if not cols:
         return empty(df, keys, fields)
-    ranked = RankedValues(numeric_long(df, keys, cols), keys + [POSITION])
+    ranked = ranked or RankedValues(numeric_long(df, keys, cols), keys + [POSITION])
     fences = iqr_fences(df, keys, multiplier, ranked)
     return outlier_summary_from(ranked.parts, fences, keys, weight=WEIGHT)
 

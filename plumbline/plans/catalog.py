@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumbline.plans import arrivals, exports, history, landed, runs, table_profile, zone
+from plumbline.plans import arrivals, exports, history, landed, report, runs, table_profile, zone
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -45,6 +45,10 @@ JOBS: dict[str, Job] = {
     "value_counts_by_export": exports.value_counts_by_export,
     "table_summary_by_export": exports.table_summary_by_export,
     "export_load_check": exports.export_load_check,
+    "profile_report": report.profile_report_of_listing,
+    "report_json_sink": report.report_json_sink,
+    "approx_text_distinct_count": table_profile.approx_text_distinct_count,
+    "approx_value_counts": table_profile.approx_value_counts,
     "arrival_events": arrivals.arrival_events,
     "file_admission": arrivals.file_admission,
     "admission_summary": arrivals.admission_summary,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.functions.columns import column_classes as classes_of
-from plumbline.operators import frequencies, numeric, outliers, table
+from plumbline.operators import frequencies, numeric, outliers, sketches, table
 from plumbline.sources.landing import CUSTOMER_ROWS, ROW_IDENTITY, customer_rows
 
 IDENTITY = ROW_IDENTITY[CUSTOMER_ROWS]
@@ -145,3 +145,15 @@ def approx_outlier_summary(spark: SparkSession, root: str) -> DataFrame:
     return outliers.approx_outlier_summary(customer_rows(spark, root), relative_error=0.05).select(
         "position", "column", "lower", "upper", "num_outliers", "min_outlier", "max_outlier"
     )
+
+
+def approx_text_distinct_count(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_distinct_counts(customer_rows(spark, root)).select(
+        "position", "column", "distinct_estimate"
+    )
+
+
+def approx_value_counts(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_value_counts(customer_rows(spark, root), k=5).select(
+        "column", "rank", "value", "count"
+    )
