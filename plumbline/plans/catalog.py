@@ -7,6 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.plans import arrivals, exports, history, landed, report, runs, table_profile, zone
+from plumbline.streaming import arrivals as stream_arrivals
+from plumbline.streaming import counts as stream_counts
+from plumbline.streaming import reports as stream_reports
+from plumbline.streaming import runs as stream_runs
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -45,6 +49,12 @@ JOBS: dict[str, Job] = {
     "value_counts_by_export": exports.value_counts_by_export,
     "table_summary_by_export": exports.table_summary_by_export,
     "export_load_check": exports.export_load_check,
+    "stream_arrival_events": stream_arrivals.stream_arrival_events,
+    "stream_admission_quarantine": stream_arrivals.stream_admission_quarantine,
+    "stream_null_counts": stream_counts.stream_null_counts,
+    "stream_value_counts": stream_counts.stream_value_counts,
+    "stream_run_states": stream_runs.stream_run_states,
+    "stream_report_ingest": stream_reports.stream_report_ingest,
     "profile_report": report.profile_report_of_listing,
     "report_json_sink": report.report_json_sink,
     "approx_text_distinct_count": table_profile.approx_text_distinct_count,
