@@ -65,12 +65,17 @@ def numeric_stats(
     exact: bool = True,
     accuracy: int = 10000,
     ranked: RankedValues | None = None,
+    buffered: bool = False,
 ) -> DataFrame:
     """One row per (group and) numeric column: keys..., position, column, metrics...
 
     ``metrics`` selects a subset, so a single-statistic query only builds the
     aggregates it needs.  Columns come in schema order of ``position``.
     ``ranked`` reuses a ranked-values table of the same columns and keys.
+    ``buffered=True`` computes the exact median inside the wide aggregate
+    (``percentile_disc``, which buffers a group's values in one task); it is
+    meant for inputs whose size has been checked to be small, such as one
+    landed file, where it saves the jobs of the distributed rank operator.
     """
     keys = list(keys)
     metrics = [m for m in STATS if m in metrics]
@@ -81,23 +86,25 @@ def numeric_stats(
         return empty(df, keys, out_fields)
 
     moment_metrics = [m for m in metrics if m != "median"]
-    wide = df.groupBy(*[column(k) for k in keys]).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[a for c in cols for a in _moment_aggs(column(c.name).cast("double"), c.position, moment_metrics)],
-    )
+    buffered_median = "median" in metrics and buffered
+    in_wide = moment_metrics + (["median"] if buffered_median else [])
+    aggs = [a for c in cols for a in _moment_aggs(column(c.name).cast("double"), c.position, moment_metrics)]
+    if buffered_median:
+        aggs += [disc(c.name, 0.5).alias(f"median_{c.position}") for c in cols]
+    wide = df.groupBy(*[column(k) for k in keys]).agg(F.count(F.lit(1)).alias("_rows"), *aggs)
     per_column = F.array(
         *[
             F.struct(
                 F.lit(c.position).cast("int").alias("position"),
                 F.lit(c.name).alias("column"),
-                *[F.col(f"{m}_{c.position}").alias(m) for m in moment_metrics],
+                *[F.col(f"{m}_{c.position}").alias(m) for m in in_wide],
             )
             for c in cols
         ]
     )
     long = wide.select(*[column(k) for k in keys], F.inline(per_column))
 
-    if "median" in metrics:
+    if "median" in metrics and not buffered_median:
         if exact:
             ranked = ranked or RankedValues(numeric_long(df, keys, cols), keys + [POSITION])
             medians = ranked.at_ranks(
@@ -113,6 +120,16 @@ def numeric_stats(
     return long.select(*[column(k) for k in keys], "position", "column", *rounded)
 
 
+def disc(name: str, p: float, skip_nan: bool = False):
+    """Exact percentile without interpolation of a column taken as double: the
+    smallest value with at least p * n values <= it (NaN sorts last)."""
+    ref = "`" + name.replace("`", "``") + "`"
+    x = f"CAST({ref} AS DOUBLE)"
+    if skip_nan:
+        x = f"CASE WHEN isnan({x}) THEN NULL ELSE {x} END"
+    return F.expr(f"percentile_disc({float(p)!r}) WITHIN GROUP (ORDER BY {x})")
+
+
 def approx_medians(df: DataFrame, keys: Sequence[str], cols, accuracy: int) -> DataFrame:
     """Median from Spark's quantile sketch, NaN ranked above every number.
 

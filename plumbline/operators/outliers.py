@@ -156,8 +156,42 @@ def outlier_summary_from(
     )
 
 
+def buffered_fences(df: DataFrame, keys: Sequence[str] = (), multiplier: float = 1.5) -> DataFrame:
+    """Exact fences from ``percentile_disc`` in one aggregate, for inputs checked to be small."""
+    from plumbline.operators.numeric import disc
+
+    keys = list(keys)
+    cols = numeric_columns(df)
+    if not cols:
+        return empty(df, keys, FENCE_FIELDS)
+    aggs = []
+    for c in cols:
+        aggs += [disc(c.name, 0.25, skip_nan=True).alias(f"q1_{c.position}"),
+                 disc(c.name, 0.75, skip_nan=True).alias(f"q3_{c.position}")]
+    agg = df.groupBy(*[column(k) for k in keys]).agg(*aggs)
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(c.position).cast("int").alias("position"),
+                F.lit(c.name).alias("column"),
+                F.col(f"q1_{c.position}").alias("q1"),
+                F.col(f"q3_{c.position}").alias("q3"),
+            )
+            for c in cols
+        ]
+    )
+    long = agg.select(*[column(k) for k in keys], F.inline(rows)).where(F.col("q1").isNotNull())
+    return _with_fences(long, multiplier).select(
+        *[column(k) for k in keys], "position", "column", "q1", "q3", "lower", "upper"
+    )
+
+
 def outlier_summary(
-    df: DataFrame, keys: Sequence[str] = (), multiplier: float = 1.5, ranked: RankedValues | None = None
+    df: DataFrame,
+    keys: Sequence[str] = (),
+    multiplier: float = 1.5,
+    ranked: RankedValues | None = None,
+    buffered: bool = False,
 ) -> DataFrame:
     """keys..., position, column, q1, q3, lower, upper, num_outliers, min_outlier, max_outlier.
 
@@ -172,6 +206,11 @@ def outlier_summary(
     ]
     if not cols:
         return empty(df, keys, fields)
+    if buffered:
+        fences = buffered_fences(df, keys, multiplier)
+        if not keys:
+            fences = F.broadcast(fences)
+        return outlier_summary_from(numeric_long(df, keys, cols), fences, keys)
     ranked = ranked or RankedValues(numeric_long(df, keys, cols), keys + [POSITION])
     fences = iqr_fences(df, keys, multiplier, ranked)
     return outlier_summary_from(ranked.parts, fences, keys, weight=WEIGHT)

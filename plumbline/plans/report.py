@@ -44,13 +44,19 @@ def profile_report(
     sample_size: int = 10,
     top_k: int = 5,
     multiplier: float = 1.5,
+    buffered: bool = False,
 ) -> DataFrame:
-    """The six data sections of the quality report for any table, as one row."""
+    """The six data sections of the quality report for any table, as one row.
+
+    ``buffered=True`` computes quantiles inside single aggregates and is for
+    inputs whose size has been checked to be small (one landed file); the
+    default ranks values with the distributed rank operator.
+    """
     num_cols = numeric_columns(df)
-    ranked = RankedValues(numeric_long(df, [], num_cols), [POSITION]) if num_cols else None
-    ns = numeric.numeric_stats(df, ranked=ranked)
+    ranked = RankedValues(numeric_long(df, [], num_cols), [POSITION]) if num_cols and not buffered else None
+    ns = numeric.numeric_stats(df, ranked=ranked, buffered=buffered)
     ts = frequencies.text_stats(df)
-    out = outliers.outlier_summary(df, multiplier=multiplier, ranked=ranked)
+    out = outliers.outlier_summary(df, multiplier=multiplier, ranked=ranked, buffered=buffered)
     vc = frequencies.value_counts(df, k=top_k)
     summary = table.table_summary(df, identity=identity)
 

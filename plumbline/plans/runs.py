@@ -89,9 +89,13 @@ def runs_to_restart(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def resume_after_stop(spark: SparkSession, root: str) -> DataFrame:
-    """Admitted stored files with no succeeded run of their path: the work to resume."""
-    log = read_table(spark, root, RUN_LOG)
+def not_yet_succeeded(listed: DataFrame, log: DataFrame) -> DataFrame:
+    """Admitted listed versions whose path has no SUCCEEDED run.
+
+    Columns: version_id, bucket, object_key, path, size, last_modified,
+    prior_runs (distinct runs of the path) and last_state (state of the
+    path's latest log row, NULL without runs).
+    """
     run_paths = (
         log.where((F.col("state") == "STARTING") & F.col("s3_path").isNotNull())
         .select("run_id", F.col("s3_path").alias("path"))
@@ -106,9 +110,10 @@ def resume_after_stop(spark: SparkSession, root: str) -> DataFrame:
             F.max_by("state", current_row_order()).alias("last_state"),
         )
     )
-    listed = listing(spark, root)
     admitted = listed.where(F.col("object_key").endswith(".csv") & (F.col("size") > 0)).select(
         "version_id",
+        "bucket",
+        "object_key",
         paths.s3_path(F.col("bucket"), F.col("object_key")).alias("path"),
         "size",
         "last_modified",
@@ -116,6 +121,8 @@ def resume_after_stop(spark: SparkSession, root: str) -> DataFrame:
     joined = admitted.join(per_path, "path", "left")
     return joined.where(~F.coalesce(F.col("_succeeded"), F.lit(False))).select(
         "version_id",
+        "bucket",
+        "object_key",
         "path",
         "size",
         "last_modified",
@@ -124,6 +131,12 @@ def resume_after_stop(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def resume_after_stop(spark: SparkSession, root: str) -> DataFrame:
+    """Admitted stored files with no succeeded run of their path: the work to resume."""
+    todo = not_yet_succeeded(listing(spark, root), read_table(spark, root, RUN_LOG))
+    return todo.select("version_id", "path", "size", "last_modified", "prior_runs", "last_state")
+
+
 def job_info(spark: SparkSession, root: str) -> DataFrame:
     """The report's job_info section for every run with an input path.
 
