@@ -46,3 +46,24 @@ def skeleton(df: DataFrame, keys: Sequence[str], cols: Sequence[ColumnInfo]) ->
 def key_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on the group keys plus position (NULL-safe on the keys)."""
     return left.join(right, list(keys) + ["position"], how)
+
+
+# Whole-stage code generation is switched off for an operator whose output has
+# more than ``spark.sql.codegen.maxFields`` (100) fields, and a partial
+# aggregate's output is its aggregation buffer.  Wide aggregates are therefore
+# split into column chunks whose buffers stay below this budget; each chunk
+# reads only its own columns from a columnar source.
+MAX_BUFFER_FIELDS = 90
+
+
+def chunks(items: Sequence, per_item_fields: int, budget: int = MAX_BUFFER_FIELDS) -> list[list]:
+    size = max(1, budget // max(1, per_item_fields))
+    items = list(items)
+    return [items[i : i + size] for i in range(0, len(items), size)] or [[]]
+
+
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

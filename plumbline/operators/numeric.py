@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from plumbline.functions.columns import column, numeric_columns
 from plumbline.functions.numbers import round_stat
-from plumbline.operators.common import column_rows, empty
+from plumbline.operators.common import chunks, empty, union_all
 from plumbline.operators.ranks import POSITION, VALUE, RankedValues, median_rank, numeric_long
 
 STATS = ("null_count", "mean", "stddev", "min", "max", "median", "skew", "kurtosis")
@@ -39,6 +39,11 @@ _FIELDS = {
 }
 
 
+# Aggregation-buffer fields each statistic adds (Spark's central-moment
+# aggregates keep n, mean and up to four moments; avg keeps sum and count).
+_BUFFER_FIELDS = {"null_count": 1, "mean": 2, "stddev": 3, "min": 1, "max": 1, "skew": 4, "kurtosis": 5}
+
+
 def _moment_aggs(x, i: int, metrics: Sequence[str]):
     out = []
     if "null_count" in metrics:
@@ -88,21 +93,25 @@ def numeric_stats(
     moment_metrics = [m for m in metrics if m != "median"]
     buffered_median = "median" in metrics and buffered
     in_wide = moment_metrics + (["median"] if buffered_median else [])
-    aggs = [a for c in cols for a in _moment_aggs(column(c.name).cast("double"), c.position, moment_metrics)]
-    if buffered_median:
-        aggs += [disc(c.name, 0.5).alias(f"median_{c.position}") for c in cols]
-    wide = df.groupBy(*[column(k) for k in keys]).agg(F.count(F.lit(1)).alias("_rows"), *aggs)
-    per_column = F.array(
-        *[
-            F.struct(
-                F.lit(c.position).cast("int").alias("position"),
-                F.lit(c.name).alias("column"),
-                *[F.col(f"{m}_{c.position}").alias(m) for m in in_wide],
-            )
-            for c in cols
-        ]
-    )
-    long = wide.select(*[column(k) for k in keys], F.inline(per_column))
+    per_column_fields = sum(_BUFFER_FIELDS[m] for m in moment_metrics) + 1
+    parts = []
+    for part in chunks(cols, per_column_fields):
+        aggs = [a for c in part for a in _moment_aggs(column(c.name).cast("double"), c.position, moment_metrics)]
+        if buffered_median:
+            aggs += [disc(c.name, 0.5).alias(f"median_{c.position}") for c in part]
+        wide = df.groupBy(*[column(k) for k in keys]).agg(F.count(F.lit(1)).alias("_rows"), *aggs)
+        per_column = F.array(
+            *[
+                F.struct(
+                    F.lit(c.position).cast("int").alias("position"),
+                    F.lit(c.name).alias("column"),
+                    *[F.col(f"{m}_{c.position}").alias(m) for m in in_wide],
+                )
+                for c in part
+            ]
+        )
+        parts.append(wide.select(*[column(k) for k in keys], F.inline(per_column)))
+    long = union_all(parts)
 
     if "median" in metrics and not buffered_median:
         if exact:

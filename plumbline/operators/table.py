@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.columns import classify, column
 from plumbline.functions.numbers import percent_of
-from plumbline.operators.common import column_rows
+from plumbline.operators.common import chunks, column_rows, union_all
 
 
 def table_shape(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -32,30 +32,32 @@ def null_counts(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     All columns are counted in one aggregate pass.
     """
     keys = list(keys)
-    cols = classify(df.schema)
-    wide = df.groupBy(*[column(k) for k in keys]).agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[F.count_if(column(c.name).isNull()).alias(f"n_{c.position}") for c in cols],
-    )
-    per_column = F.array(
-        *[
-            F.struct(
-                F.lit(c.position).cast("int").alias("position"),
-                F.lit(c.name).alias("column"),
-                F.col(f"n_{c.position}").cast("long").alias("null_count"),
-            )
-            for c in cols
-        ]
-    )
-    return wide.select(*[column(k) for k in keys], "rows", F.inline(per_column))
+    parts = []
+    for part in chunks(classify(df.schema), 1):
+        wide = df.groupBy(*[column(k) for k in keys]).agg(
+            F.count(F.lit(1)).alias("rows"),
+            *[F.count_if(column(c.name).isNull()).alias(f"n_{c.position}") for c in part],
+        )
+        per_column = F.array(
+            *[
+                F.struct(
+                    F.lit(c.position).cast("int").alias("position"),
+                    F.lit(c.name).alias("column"),
+                    F.col(f"n_{c.position}").cast("long").alias("null_count"),
+                )
+                for c in part
+            ]
+        )
+        parts.append(wide.select(*[column(k) for k in keys], "rows", F.inline(per_column)))
+    return union_all(parts)
 
 
 def missing_cells(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """keys..., rows, total_missing_cells: one aggregate adding every column's NULL count."""
-    cols = classify(df.schema)
-    total = sum((F.count_if(column(c.name).isNull()).cast("long") for c in cols), F.lit(0).cast("long"))
-    return df.groupBy(*[column(k) for k in keys]).agg(
-        F.count(F.lit(1)).alias("rows"), total.alias("total_missing_cells")
+    """keys..., rows, total_missing_cells: every column's NULL count, added up."""
+    counts = null_counts(df, keys)
+    return counts.groupBy(*[column(k) for k in keys]).agg(
+        F.first("rows").cast("long").alias("rows"),
+        F.sum("null_count").cast("long").alias("total_missing_cells"),
     )
 
 
