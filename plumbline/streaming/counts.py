@@ -56,17 +56,27 @@ def latest_batch(stored: DataFrame, keys: list[str]) -> DataFrame:
     ).drop("_newest", "batch")
 
 
+def update_null_counts(spark: SparkSession, root: str, workdir: str, table: str = CUSTOMER_ROWS) -> None:
+    """Fold every new file of the table into the running NULL counts."""
+    stream = table_stream(spark, root, table)
+    cols = classify(stream.schema)
+    writer = running_null_counts(stream).writeStream.outputMode("complete").foreachBatch(
+        write_null_counts(cols, f"{workdir}/counts")
+    )
+    run_until_caught_up(writer, f"{workdir}/checkpoint")
+
+
+def read_null_counts(spark: SparkSession, workdir: str) -> DataFrame:
+    """position, column, rows, null_count as of the last processed batch."""
+    return latest_batch(batches.read_batches(spark, f"{workdir}/counts", NULL_COUNT_SCHEMA), ["position"])
+
+
 def stream_null_counts(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:
+    """Running NULL counts of the customer table; the second pass resumes from the checkpoint."""
     workdir = workdir or scratch_path(spark, "null_count_stream")
-    table = f"{workdir}/counts"
     for _ in range(2):
-        stream = table_stream(spark, root, CUSTOMER_ROWS)
-        cols = classify(stream.schema)
-        writer = running_null_counts(stream).writeStream.outputMode("complete").foreachBatch(
-            write_null_counts(cols, table)
-        )
-        run_until_caught_up(writer, f"{workdir}/checkpoint")
-    return latest_batch(batches.read_batches(spark, table, NULL_COUNT_SCHEMA), ["position"])
+        update_null_counts(spark, root, workdir)
+    return read_null_counts(spark, workdir)
 
 
 def running_value_counts(stream: DataFrame) -> DataFrame:
@@ -89,13 +99,23 @@ def stream_value_counts(spark: SparkSession, root: str, workdir: str | None = No
     ranking runs over those current counts.
     """
     workdir = workdir or scratch_path(spark, "value_count_stream")
-    table = f"{workdir}/counts"
     for _ in range(2):
-        writer = running_value_counts(table_stream(spark, root, CUSTOMER_ROWS)).writeStream.outputMode(
-            "update"
-        ).foreachBatch(lambda b, i: batches.append_batch(b, table, i))
-        run_until_caught_up(writer, f"{workdir}/checkpoint")
-    stored = batches.read_batches(spark, table, VALUE_COUNT_SCHEMA)
+        update_value_counts(spark, root, workdir)
+    return read_value_counts(spark, workdir, k)
+
+
+def update_value_counts(spark: SparkSession, root: str, workdir: str, table: str = CUSTOMER_ROWS) -> None:
+    """Fold every new file of the table into the running (column, value) counts."""
+    counts = f"{workdir}/counts"
+    writer = running_value_counts(table_stream(spark, root, table)).writeStream.outputMode(
+        "update"
+    ).foreachBatch(lambda b, i: batches.append_batch(b, counts, i))
+    run_until_caught_up(writer, f"{workdir}/checkpoint")
+
+
+def read_value_counts(spark: SparkSession, workdir: str, k: int = 5) -> DataFrame:
+    """column, rank, value, count: the top ``k`` over the current full counts."""
+    stored = batches.read_batches(spark, f"{workdir}/counts", VALUE_COUNT_SCHEMA)
     current = stored.groupBy("position", "column", "value").agg(
         F.max_by("count", "batch").cast("long").alias("count")
     )

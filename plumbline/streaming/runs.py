@@ -22,17 +22,26 @@ RUN_STATE_SCHEMA = (
 )
 
 
+def update_run_states(spark: SparkSession, root: str, workdir: str) -> None:
+    """Fold new state-log files into the run states and upsert the changed runs."""
+    table = f"{workdir}/runs"
+    log = table_stream(spark, root, RUN_LOG)
+    states = finish_run_states(log.groupBy("run_id").agg(*run_state_aggregates()))
+    writer = states.writeStream.outputMode("update").foreachBatch(lambda b, i: batches.append_batch(b, table, i))
+    run_until_caught_up(writer, f"{workdir}/checkpoint")
+
+
 def stream_run_states(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:
+    """Run states kept by a stream; the second pass resumes from the checkpoint."""
     workdir = workdir or scratch_path(spark, "run_state_stream")
-    table = f"{workdir}/runs"
     for _ in range(2):
-        log = table_stream(spark, root, RUN_LOG)
-        states = finish_run_states(log.groupBy("run_id").agg(*run_state_aggregates()))
-        writer = states.writeStream.outputMode("update").foreachBatch(
-            lambda b, i: batches.append_batch(b, table, i)
-        )
-        run_until_caught_up(writer, f"{workdir}/checkpoint")
-    stored = batches.read_batches(spark, table, RUN_STATE_SCHEMA)
+        update_run_states(spark, root, workdir)
+    return read_run_states(spark, workdir)
+
+
+def read_run_states(spark: SparkSession, workdir: str) -> DataFrame:
+    """The run-state table: each run's row from the newest batch that changed it."""
+    stored = batches.read_batches(spark, f"{workdir}/runs", RUN_STATE_SCHEMA)
     cols = [c for c in stored.columns if c not in ("run_id", "batch")]
     newest = stored.groupBy("run_id").agg(F.max_by(F.struct(*cols), "batch").alias("s"))
     return newest.select("run_id", *[F.col(f"s.{c}").alias(c) for c in cols])
