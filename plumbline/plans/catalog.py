@@ -57,6 +57,7 @@ JOBS: dict[str, Job] = {
     "stream_report_ingest": stream_reports.stream_report_ingest,
     "profile_report": report.profile_report_of_listing,
     "report_json_sink": report.report_json_sink,
+    "profile_customer_table": report.profile_customer_table,
     "approx_text_distinct_count": table_profile.approx_text_distinct_count,
     "approx_value_counts": table_profile.approx_value_counts,
     "arrival_events": arrivals.arrival_events,
