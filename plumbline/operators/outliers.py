@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,7 +23,6 @@ from pyspark.sql import types as T
 from plumbline.functions.columns import column, numeric_columns
 from plumbline.functions.numbers import round_stat
 from plumbline.operators.common import empty
-from plumbline.session import pin
 from plumbline.operators.ranks import (
     CUM,
     N,
@@ -271,8 +271,10 @@ def iterated_trim(df: DataFrame, multiplier: float = 1.5, max_rounds: int = 1000
     pinned cumulative-count table: the remaining values are the ranks
     (a, b], a quartile is the value at rank a + ceil(p * (b - a)), and the new
     bounds are the cumulative counts below the lower fence and up to the
-    upper fence.  Each round is one small aggregate over distinct values;
-    the per-column state (two ranks) is all that returns to the driver.
+    upper fence.  A round is two scans of that table (one row per distinct
+    value) with per-column conditions as literals: a filter returning the two
+    quartile rows of each column, then one aggregate of the new bounds.  Only
+    per-column numbers travel to the driver.
 
     Output: position, column, rounds, q1, q3, lower, upper, kept, removed.
     """
@@ -292,58 +294,68 @@ def iterated_trim(df: DataFrame, multiplier: float = 1.5, max_rounds: int = 1000
     if not cols:
         return spark.createDataFrame([], T.StructType(fields))
     ranked = RankedValues(numeric_long(df, [], cols), [POSITION])
-    table = pin(ranked.table.where(~F.isnan(F.col(VALUE))).select(POSITION, VALUE, WEIGHT, CUM, N, N_NAN))
+    # The ranks derive from pinned partitions, so a recomputed partition gives the
+    # same rows; the table is held in memory while the rounds run.
+    table = ranked.table.where(~F.isnan(F.col(VALUE))).select(POSITION, VALUE, WEIGHT, CUM, N, N_NAN)
+    table = table.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        state, totals = _trim_rounds(table, multiplier, max_rounds)
+    finally:
+        table.unpersist()
+    names = {c.position: c.name for c in cols}
+    rows = [
+        (p, names[p], s[2], s[3], s[4], s[5], s[6], s[1] - s[0], totals[p] - (s[1] - s[0]))
+        for p, s in sorted(state.items())
+    ]
+    return spark.createDataFrame(rows, T.StructType(fields))
+
+
+def _trim_rounds(table: DataFrame, multiplier: float, max_rounds: int):
+    """Run trimming rounds over a pinned (position, value, cnt, cum, n, n_nan) table."""
     totals = {
         r[POSITION]: int(r[N] - r[N_NAN])
         for r in table.groupBy(POSITION).agg(F.first(N).alias(N), F.first(N_NAN).alias(N_NAN)).collect()
     }
-    # state per position: [a, b, rounds, q1, q3, lower, upper, done]
+    pos, cum, w, v = F.col(POSITION), F.col(CUM), F.col(WEIGHT), F.col(VALUE)
+    # per position: [a, b, rounds, q1, q3, lower, upper, done]
     state = {p: [0, m, 0, None, None, None, None, False] for p, m in totals.items() if m > 0}
-    state_schema = "position int, a long, b long"
     for _ in range(max_rounds):
-        active = [(p, s[0], s[1]) for p, s in state.items() if not s[7]]
+        active = {p: s for p, s in state.items() if not s[7]}
         if not active:
             break
-        bounds = F.broadcast(spark.createDataFrame(active, state_schema))
-        m = F.col("b") - F.col("a")
-        r1 = F.col("a") + F.floor((m + 3) / 4).cast("long")
-        r3 = F.col("a") + F.floor((m * 3 + 3) / 4).cast("long")
-        cum, w, v = F.col(CUM), F.col(WEIGHT), F.col(VALUE)
-        q = (
-            table.join(bounds, POSITION)
-            .groupBy(POSITION)
-            .agg(
-                F.max(F.when((cum - w < r1) & (r1 <= cum), v)).alias("q1"),
-                F.max(F.when((cum - w < r3) & (r3 <= cum), v)).alias("q3"),
-            )
-        )
-        q = _with_fences(q, multiplier)
-        counts = (
-            table.join(F.broadcast(q), POSITION)
-            .groupBy(POSITION)
-            .agg(
-                F.first("q1").alias("q1"),
-                F.first("q3").alias("q3"),
-                F.first("lower").alias("lower"),
-                F.first("upper").alias("upper"),
-                F.coalesce(F.max(F.when(v < F.col("lower"), cum)), F.lit(0)).alias("below"),
-                F.coalesce(F.max(F.when(v <= F.col("upper"), cum)), F.lit(0)).alias("upto"),
-            )
-            .collect()
-        )
-        for r in counts:
-            s = state[r[POSITION]]
-            a = max(s[0], int(r["below"]))
-            b = min(s[1], int(r["upto"]))
-            s[3], s[4], s[5], s[6] = r["q1"], r["q3"], r["lower"], r["upper"]
+        targets = {}
+        for p, s in active.items():
+            m = s[1] - s[0]
+            targets[p] = (s[0] + (m + 3) // 4, s[0] + (3 * m + 3) // 4)
+        hit = None
+        for p, (r1, r3) in targets.items():
+            at = (pos == p) & (((cum - w < r1) & (r1 <= cum)) | ((cum - w < r3) & (r3 <= cum)))
+            hit = at if hit is None else hit | at
+        found = {}
+        for r in table.where(hit).select(POSITION, VALUE, WEIGHT, CUM).collect():
+            r1, r3 = targets[r[POSITION]]
+            got = found.setdefault(r[POSITION], [None, None])
+            if r[CUM] - r[WEIGHT] < r1 <= r[CUM]:
+                got[0] = r[VALUE]
+            if r[CUM] - r[WEIGHT] < r3 <= r[CUM]:
+                got[1] = r[VALUE]
+        fences = {}
+        for p, (q1, q3) in found.items():
+            iqr = q3 - q1
+            fences[p] = (q1, q3, q1 - multiplier * iqr, q3 + multiplier * iqr)
+        aggs = []
+        for p, (_, _, lower, upper) in fences.items():
+            aggs.append(F.coalesce(F.max(F.when((pos == p) & (v < F.lit(lower)), cum)), F.lit(0)).alias(f"below_{p}"))
+            aggs.append(F.coalesce(F.max(F.when((pos == p) & (v <= F.lit(upper)), cum)), F.lit(0)).alias(f"upto_{p}"))
+        bounds = table.agg(*aggs).first()
+        for p, (q1, q3, lower, upper) in fences.items():
+            s = state[p]
+            a = max(s[0], int(bounds[f"below_{p}"]))
+            b = min(s[1], int(bounds[f"upto_{p}"]))
+            s[3], s[4], s[5], s[6] = q1, q3, lower, upper
             if a == s[0] and b == s[1]:
                 s[7] = True
             else:
                 s[0], s[1] = a, b
                 s[2] += 1
-    names = {c.position: c.name for c in cols}
-    rows = [
-        (p, names[p], s[2], s[3], s[4], s[5], s[6], s[1] - s[0], totals[p] - (s[1] - s[0]))
-        for p, s in sorted(state.items())
-    ]
-    return spark.createDataFrame(rows, T.StructType(fields))
+    return state, totals

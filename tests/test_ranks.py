@@ -60,3 +60,34 @@ def test_cumulative_counts_are_exact(spark):
         expected += r["cnt"]
         assert r["cum"] == expected
     assert table[-1]["n"] == len(vals) and table[-1]["n_nan"] == 3
+
+
+def brute_trim(values, k=1.5):
+    vals = sorted(v for v in values if v is not None and not math.isnan(v))
+    rounds = 0
+    while True:
+        m = len(vals)
+        q1, q3 = vals[-(-m // 4) - 1], vals[-(-3 * m // 4) - 1]
+        lower, upper = q1 - k * (q3 - q1), q3 + k * (q3 - q1)
+        kept = [v for v in vals if lower <= v <= upper]
+        if len(kept) == m:
+            return rounds, q1, q3, lower, upper, m
+        vals, rounds = kept, rounds + 1
+
+
+def test_iterated_trim_matches_a_loop_in_python(spark):
+    from plumbline.operators.outliers import iterated_trim
+
+    rng = random.Random(3)
+    # Made-up heavy-tailed columns with repeats, NaN and NULL.
+    a = [rng.paretovariate(1.2) for _ in range(400)] + [None, float("nan")]
+    b = [float(rng.randint(0, 20)) for _ in range(400)] + [500.0, -500.0]
+    rows = list(zip(a, b))
+    df = spark.createDataFrame(rows, "a double, b double")
+    got = {r["column"]: r for r in iterated_trim(df).collect()}
+    for name, vals in (("a", a), ("b", b)):
+        rounds, q1, q3, lower, upper, kept = brute_trim(vals)
+        r = got[name]
+        assert (r["rounds"], r["q1"], r["q3"], r["kept"]) == (rounds, q1, q3, kept), name
+        assert (r["lower"], r["upper"]) == (lower, upper)
+        assert r["removed"] == len([v for v in vals if v is not None and not math.isnan(v)]) - kept
