@@ -36,7 +36,3 @@ def percent_of(part: Column, whole: Column) -> Column:
     return F.when(d.isNull() | (d == 0), F.lit(0.0)).otherwise(
         ((q + up).cast("double") / F.lit(10.0))
     )
-
-
-def as_double(c: Column) -> Column:
-    return c.cast("double")

@@ -43,10 +43,6 @@ def skeleton(df: DataFrame, keys: Sequence[str], cols: Sequence[ColumnInfo]) ->
     )
 
 
-def key_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Equi-join on the group keys plus position (NULL-safe on the keys)."""
-    return left.join(right, list(keys) + ["position"], how)
-
 
 # Whole-stage code generation is switched off for an operator whose output has
 # more than ``spark.sql.codegen.maxFields`` (100) fields, and a partial

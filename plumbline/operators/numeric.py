@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from plumbline.functions.columns import column, numeric_columns
 from plumbline.functions.numbers import round_stat
 from plumbline.operators.common import chunks, empty, union_all
-from plumbline.operators.ranks import POSITION, VALUE, RankedValues, median_rank, numeric_long
+from plumbline.operators.ranks import POSITION, RankedValues, median_rank, numeric_long
 
 STATS = ("null_count", "mean", "stddev", "min", "max", "median", "skew", "kurtosis")
 
@@ -173,8 +173,3 @@ def approx_medians(df: DataFrame, keys: Sequence[str], cols, accuracy: int) -> D
         F.when(nan_median, F.lit(float("nan"))).otherwise(F.col("m")),
     ).otherwise(F.col("m"))
     return long.select(*[column(k) for k in keys], "position", median.alias("median"))
-
-
-def single_metric(df: DataFrame, metric_names: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """A numeric statistics query restricted to some metrics, without null counts."""
-    return numeric_stats(df, keys=keys, metrics=metric_names)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.columns import classify, column
 from plumbline.functions.numbers import percent_of
-from plumbline.operators.common import chunks, column_rows, union_all
+from plumbline.operators.common import chunks, union_all
 
 
 def table_shape(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -157,7 +157,3 @@ def sample_rows(df: DataFrame, n: int = 10, order_by: Sequence[str] | None = Non
     if order_by:
         return df.orderBy(*[column(c) for c in order_by]).limit(n)
     return df.limit(n)
-
-
-def columns_of(df: DataFrame):
-    return column_rows(classify(df.schema))

@@ -8,7 +8,6 @@ the metric is per column.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from plumbline.functions.columns import column_classes as classes_of
 from plumbline.operators import frequencies, numeric, outliers, sketches, table

@@ -9,7 +9,6 @@ local-mode session without that setting gets a private temporary folder.
 from __future__ import annotations
 
 import logging
-import os
 import tempfile
 import uuid
 
@@ -62,7 +61,3 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or path.startswith("/") or "://" not in path and os.sep in path
