@@ -74,6 +74,7 @@ JOBS: dict[str, Job] = {
     "runs_to_restart": runs.runs_to_restart,
     "resume_after_stop": runs.resume_after_stop,
     "job_info": runs.job_info,
+    "feed_freshness": runs.feed_freshness,
     "ragged_line_report": landed.ragged_line_report,
     "header_variants": landed.header_variants,
     "load_report_history": history.load_report_history,

@@ -155,3 +155,50 @@ def job_info(spark: SparkSession, root: str) -> DataFrame:
         "s3_path",
         utc_iso(F.current_timestamp()).alias("processed_at"),
     )
+
+
+def feed_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed feed: when its last admitted file arrived, when a run of the feed last
+    succeeded, and how many admitted files still wait for a successful profile.
+
+    A feed is the second segment of an ``incoming/<feed>/...`` key.  Columns:
+    feed, admitted_files, last_arrival, profiled_files, waiting_files,
+    oldest_waiting, last_profiled, hours_behind (last arrival minus last success).
+    """
+    log = read_table(spark, root, RUN_LOG)
+    listed = listing(spark, root).where(F.col("object_key").startswith("incoming/"))
+    waiting = not_yet_succeeded(listed, log).select("version_id", F.lit(True).alias("_waiting"))
+    admitted = listed.where(F.col("object_key").endswith(".csv") & (F.col("size") > 0))
+    per_feed = (
+        admitted.join(waiting, "version_id", "left")
+        .groupBy(paths.feed_of_key(F.col("object_key")).alias("feed"))
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("admitted_files"),
+            F.max("last_modified").alias("last_arrival"),
+            F.count_if(F.col("_waiting").isNull()).cast("long").alias("profiled_files"),
+            F.count_if(F.col("_waiting")).cast("long").alias("waiting_files"),
+            F.min(F.when(F.col("_waiting"), F.col("last_modified"))).alias("oldest_waiting"),
+        )
+    )
+    run_feeds = (
+        log.where((F.col("state") == "STARTING") & F.col("s3_path").isNotNull())
+        .select("run_id", paths.feed_of_key(paths.key_of(F.col("s3_path"))).alias("feed"))
+        .distinct()
+    )
+    succeeded = (
+        log.where(F.col("state") == "SUCCEEDED")
+        .join(run_feeds, "run_id")
+        .groupBy("feed")
+        .agg(F.max("state_at").alias("last_profiled"))
+    )
+    joined = per_feed.join(succeeded, "feed", "full")
+    return joined.select(
+        "feed",
+        F.coalesce(F.col("admitted_files"), F.lit(0)).cast("long").alias("admitted_files"),
+        "last_arrival",
+        F.coalesce(F.col("profiled_files"), F.lit(0)).cast("long").alias("profiled_files"),
+        F.coalesce(F.col("waiting_files"), F.lit(0)).cast("long").alias("waiting_files"),
+        "oldest_waiting",
+        "last_profiled",
+        (seconds_between(F.col("last_arrival"), F.col("last_profiled")) / F.lit(3600.0)).alias("hours_behind"),
+    )
