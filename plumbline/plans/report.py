@@ -45,18 +45,28 @@ def profile_report(
     top_k: int = 5,
     multiplier: float = 1.5,
     buffered: bool = False,
+    sketch_accuracy: int | None = None,
 ) -> DataFrame:
     """The six data sections of the quality report for any table, as one row.
 
-    ``buffered=True`` computes quantiles inside single aggregates and is for
-    inputs whose size has been checked to be small (one landed file); the
-    default ranks values with the distributed rank operator.
+    Quantiles (median, quartile fences) are exact by default, from the
+    distributed rank operator.  ``buffered=True`` computes them inside single
+    aggregates and is for inputs whose size has been checked to be small (one
+    landed file).  ``sketch_accuracy`` switches to Spark's mergeable quantile
+    sketch at relative rank error 1 / accuracy, in bounded memory per column.
     """
     num_cols = numeric_columns(df)
-    ranked = RankedValues(numeric_long(df, [], num_cols), [POSITION]) if num_cols and not buffered else None
-    ns = numeric.numeric_stats(df, ranked=ranked, buffered=buffered)
+    sketch = sketch_accuracy is not None
+    exact_ranks = num_cols and not buffered and not sketch
+    ranked = RankedValues(numeric_long(df, [], num_cols), [POSITION]) if exact_ranks else None
+    ns = numeric.numeric_stats(
+        df, ranked=ranked, buffered=buffered, exact=not sketch, accuracy=sketch_accuracy or 10000
+    )
     ts = frequencies.text_stats(df)
-    out = outliers.outlier_summary(df, multiplier=multiplier, ranked=ranked, buffered=buffered)
+    if sketch:
+        out = outliers.approx_outlier_summary(df, multiplier=multiplier, relative_error=1.0 / sketch_accuracy)
+    else:
+        out = outliers.outlier_summary(df, multiplier=multiplier, ranked=ranked, buffered=buffered)
     vc = frequencies.value_counts(df, k=top_k)
     summary = table.table_summary(df, identity=identity)
 

@@ -199,3 +199,10 @@ def test_one_class_only_gives_empty_sections(spark):
     assert r["text_stats"] == [] and r["value_counts"] == {}
     (r,) = profile_report(one_column(spark, ["a"], "string")).collect()
     assert r["numeric_stats"] == [] and r["outliers"] == []
+
+
+def test_sketch_report_agrees_on_small_data(mixed):
+    exact = profile_report(mixed).first()
+    sketched = profile_report(mixed, sketch_accuracy=10000).first()
+    assert exact["numeric_stats"] == sketched["numeric_stats"]
+    assert exact["outliers"] == sketched["outliers"]
