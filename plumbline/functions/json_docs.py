@@ -1,7 +1,7 @@
 """Lenient JSON reading of notification bodies and stored report documents.
 
 Bodies are parsed with Spark's JSON reader, which accepts the bare NaN,
-Infinity and -Infinity tokens the old report writer produced.  A body
+Infinity and -Infinity tokens that stored report documents can contain.  A body
 counts as parsed only when it is one complete JSON object; partial
 results of truncated bodies are discarded.
 """

@@ -86,6 +86,7 @@ def unique_records(events: DataFrame) -> DataFrame:
 
 
 def arrival_events(spark: SparkSession, root: str) -> DataFrame:
+    """One row per record of every delivered notification, with bucket, decoded key and path."""
     return flatten_events(read_table(spark, root, INBOX_EVENTS))
 
 
@@ -102,10 +103,12 @@ def admission(listed: DataFrame) -> DataFrame:
 
 
 def file_admission(spark: SparkSession, root: str) -> DataFrame:
+    """Admission decision (status and reason) for every listed object version."""
     return admission(listing(spark, root)).select("version_id", "path", "length", "status_code", "reason")
 
 
 def admission_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Objects and bytes the profiler would admit or reject, by bucket and reason."""
     a = admission(listing(spark, root))
     return a.groupBy("bucket", "status_code", "reason").agg(
         F.count(F.lit(1)).cast("long").alias("objects"),
@@ -188,6 +191,7 @@ def admit_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def event_redeliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Notification messages delivered more than once, which would start duplicate runs."""
     events = read_table(spark, root, INBOX_EVENTS)
     grouped = events.groupBy("message_id").agg(
         F.count(F.lit(1)).cast("long").alias("deliveries"),
@@ -234,6 +238,7 @@ def arrival_lag(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unlisted_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Created-object notifications whose object is not in the current listing."""
     recs = unique_records(read_table(spark, root, INBOX_EVENTS)).where(
         F.col("event_name").startswith(CREATED)
     )
@@ -244,6 +249,7 @@ def unlisted_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_write_echoes(spark: SparkSession, root: str) -> DataFrame:
+    """Notifications caused by the profiler's own report writes under metrics/, per day."""
     recs = unique_records(read_table(spark, root, INBOX_EVENTS)).where(
         F.col("event_name").startswith(CREATED) & F.col("key").startswith("metrics/")
     )

@@ -24,18 +24,21 @@ def _source_keys(df: DataFrame) -> DataFrame:
 
 
 def numeric_stats_by_export(spark: SparkSession, root: str) -> DataFrame:
+    """Numeric statistics of every numeric column within each export version."""
     return numeric.numeric_stats(customer_rows(spark, root), keys=KEYS).select(
         "source_version", "position", "column", *numeric.STATS
     )
 
 
 def text_stats_by_export(spark: SparkSession, root: str) -> DataFrame:
+    """Text statistics of every string column within each export version."""
     return frequencies.text_stats(customer_rows(spark, root), keys=KEYS).select(
         "source_version", "position", "column", *frequencies.TEXT_STATS
     )
 
 
 def null_counts_by_export(spark: SparkSession, root: str) -> DataFrame:
+    """NULL count and share of every column within each export version."""
     counts = table.null_counts(customer_rows(spark, root), keys=KEYS)
     return counts.select(
         "source_version",
@@ -48,22 +51,26 @@ def null_counts_by_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_stats_by_export(spark: SparkSession, root: str) -> DataFrame:
+    """Whole-row duplicates within each export version, such as rows appended twice."""
     return table.duplicate_stats(customer_rows(spark, root), keys=KEYS, identity=IDENTITY)
 
 
 def outlier_summary_by_export(spark: SparkSession, root: str) -> DataFrame:
+    """Outliers of every numeric column against fences computed inside each export version."""
     return outliers.outlier_summary(customer_rows(spark, root), keys=KEYS).select(
         "source_version", "position", "column", "q1", "q3", "num_outliers", "min_outlier", "max_outlier"
     )
 
 
 def value_counts_by_export(spark: SparkSession, root: str) -> DataFrame:
+    """Top five values of every non-numeric column within each export version."""
     return frequencies.value_counts(customer_rows(spark, root), keys=KEYS, k=5).select(
         "source_version", "column", "rank", "value", "count"
     )
 
 
 def table_summary_by_export(spark: SparkSession, root: str) -> DataFrame:
+    """The report's summary section for each export version."""
     df = customer_rows(spark, root)
     summary = table.table_summary(df, keys=KEYS, identity=IDENTITY)
     return summary.join(_source_keys(df), KEYS).select(

@@ -33,6 +33,7 @@ def field_count(line: Column) -> Column:
 
 
 def ragged_line_report(spark: SparkSession, root: str) -> DataFrame:
+    """Raw-text checks of each landed file: lines, blanks, CRLF, byte-order mark, ragged rows."""
     lines = read_table(spark, root, INBOX_LINES)
     text = strip_line(F.col("line"), F.col("line_no"))
     shaped = lines.select(

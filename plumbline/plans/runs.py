@@ -56,10 +56,12 @@ def latest_states(log: DataFrame) -> DataFrame:
 
 
 def run_latest_state(spark: SparkSession, root: str) -> DataFrame:
+    """Current state of every profiling run despite repeated, late and missing log rows."""
     return latest_states(read_table(spark, root, RUN_LOG))
 
 
 def run_outcomes_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Profiling runs per start day and final state, with their mean duration."""
     runs = latest_states(read_table(spark, root, RUN_LOG)).where(F.col("started_at").isNotNull())
     return runs.groupBy(utc_date(F.col("started_at")).alias("day"), "state").agg(
         F.count(F.lit(1)).cast("long").alias("runs"),
