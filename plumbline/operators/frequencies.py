@@ -56,11 +56,14 @@ def text_stats(
     df: DataFrame,
     keys: Sequence[str] = (),
     metrics: Sequence[str] = TEXT_STATS,
+    freq: DataFrame | None = None,
 ) -> DataFrame:
     """One row per (group and) string column: keys..., position, column, metrics...
 
     An empty table still gives one row per string column, with zero counts and
-    NULL lengths and mode.
+    NULL lengths and mode.  ``freq`` reuses a frequency table of ``df`` that
+    covers at least its string columns (for example the one behind the top
+    values), so both read the same shuffle.
     """
     keys = list(keys)
     metrics = [m for m in TEXT_STATS if m in metrics]
@@ -77,7 +80,10 @@ def text_stats(
     if not cols:
         return empty(df, keys, out_fields)
 
-    freq = frequency_table(df, keys, cols)
+    if freq is None:
+        freq = frequency_table(df, keys, cols)
+    else:
+        freq = freq.where(F.col("position").isin([c.position for c in cols]))
     aggs = {
         "null_count": F.sum(F.when(F.col("value").isNull(), F.col("count"))).alias("null_count"),
         "distinct_count": F.count("value").alias("distinct_count"),

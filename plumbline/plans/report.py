@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions import paths
 from plumbline.functions.text import utc_iso
-from plumbline.functions.columns import numeric_columns
+from plumbline.functions.columns import non_numeric_columns, numeric_columns
 from plumbline.operators import frequencies, numeric, outliers, table
 from plumbline.operators.ranks import POSITION, RankedValues, numeric_long
 from plumbline.session import scratch_path
@@ -62,12 +62,14 @@ def profile_report(
     ns = numeric.numeric_stats(
         df, ranked=ranked, buffered=buffered, exact=not sketch, accuracy=sketch_accuracy or 10000
     )
-    ts = frequencies.text_stats(df)
+    other_cols = non_numeric_columns(df)
+    freq = frequencies.frequency_table(df, [], other_cols) if other_cols else None
+    ts = frequencies.text_stats(df, freq=freq)
     if sketch:
         out = outliers.approx_outlier_summary(df, multiplier=multiplier, relative_error=1.0 / sketch_accuracy)
     else:
         out = outliers.outlier_summary(df, multiplier=multiplier, ranked=ranked, buffered=buffered)
-    vc = frequencies.value_counts(df, k=top_k)
+    vc = frequencies.top_values(freq, [], other_cols, top_k) if other_cols else frequencies.value_counts(df, k=top_k)
     summary = table.table_summary(df, identity=identity)
 
     numeric_section = _ordered(ns, ["column", *numeric.STATS], "numeric_stats")
