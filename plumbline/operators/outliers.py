@@ -209,6 +209,7 @@ def outlier_summary(
     if buffered:
         fences = buffered_fences(df, keys, multiplier)
         if not keys:
+            # Without keys the fences have one row per numeric column of the schema.
             fences = F.broadcast(fences)
         return outlier_summary_from(numeric_long(df, keys, cols), fences, keys)
     ranked = ranked or RankedValues(numeric_long(df, keys, cols), keys + [POSITION])
@@ -235,6 +236,8 @@ def approx_outlier_summary(
     fences = approx_iqr_fences(df, keys, multiplier, relative_error)
     values = numeric_long(df, keys, cols)
     if not keys:
+        # Without keys the fences have one row per numeric column of the schema;
+        # grouped fences grow with the groups and are left to adaptive execution.
         fences = F.broadcast(fences)
     return outlier_summary_from(values, fences, keys)
 
