@@ -63,3 +63,20 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def join_on_keys(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on columns of the same names where NULL matches NULL (a NULL group is a group).
+
+    The result keeps the left side's key columns once, like ``join(on=[...])``.
+    """
+    cols = list(cols)
+    renamed = {c: f"__key_{i}" for i, c in enumerate(cols)}
+    right = right.select(
+        *[column(c).alias(renamed[c]) for c in cols], *[column(c) for c in right.columns if c not in cols]
+    )
+    cond = [left[f"`{c}`"].eqNullSafe(right[renamed[c]]) for c in cols]
+    out = left.join(right, cond, how)
+    if how in ("left_semi", "left_anti", "semi", "anti"):
+        return out
+    return out.drop(*renamed.values())

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from plumbline.functions.columns import ColumnInfo, column, non_numeric_columns, text_columns
 from plumbline.functions.text import value_text
-from plumbline.operators.common import empty, skeleton
+from plumbline.operators.common import empty, join_on_keys, skeleton
 
 TEXT_STATS = ("null_count", "distinct_count", "min_length", "max_length", "most_occurred")
 
@@ -93,7 +93,7 @@ def text_stats(
     }
     stats = freq.groupBy(*[column(k) for k in keys], "position").agg(*[aggs[m] for m in metrics])
     base = skeleton(df, keys, cols)
-    joined = base.join(stats, keys + ["position"], "left")
+    joined = join_on_keys(base, stats, keys + ["position"], "left")
     outs = []
     for m in metrics:
         if m in ("null_count", "distinct_count"):

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from plumbline.functions.columns import column, numeric_columns
 from plumbline.functions.numbers import round_stat
-from plumbline.operators.common import chunks, empty, union_all
+from plumbline.operators.common import chunks, empty, join_on_keys, union_all
 from plumbline.operators.ranks import POSITION, RankedValues, median_rank, numeric_long
 
 STATS = ("null_count", "mean", "stddev", "min", "max", "median", "skew", "kurtosis")
@@ -121,7 +121,7 @@ def numeric_stats(
             ).select(*[column(k) for k in keys], POSITION, "median")
         else:
             medians = approx_medians(df, keys, cols, accuracy)
-        long = long.join(medians, keys + [POSITION], "left")
+        long = join_on_keys(long, medians, keys + [POSITION], "left")
 
     rounded = [
         F.col(m) if m == "null_count" else round_stat(F.col(m)).alias(m) for m in metrics

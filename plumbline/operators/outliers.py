@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from plumbline.functions.columns import column, numeric_columns
 from plumbline.functions.numbers import round_stat
-from plumbline.operators.common import empty
+from plumbline.operators.common import empty, join_on_keys
 from plumbline.operators.ranks import (
     CUM,
     N,
@@ -129,7 +129,7 @@ def outlier_summary_from(
     """Count and extremes of outliers, from values (keys..., position, value[, weight])."""
     keys = list(keys)
     v = F.col(VALUE)
-    joined = values.join(fences, keys + [POSITION])
+    joined = join_on_keys(values, fences, keys + [POSITION])
     out = _is_outlier(v, F.col("lower"), F.col("upper"))
     w = F.col(weight) if weight else F.lit(1)
     agg = joined.groupBy(*[column(k) for k in keys], POSITION).agg(

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions.columns import ColumnInfo, column
+from plumbline.operators.common import join_on_keys
 from plumbline.session import pin
 
 VALUE = "value"
@@ -90,12 +91,15 @@ class RankedValues:
             F.sum("_pw").over(by_group).alias(N),
             F.sum("_pnan").over(by_group).alias(N_NAN),
         )
-        running = Window.partitionBy("_pid", *[column(k) for k in self.keys]).orderBy(
+        self.offsets = join_on_keys(
+            offsets, per_part.select("_pid", *[column(k) for k in self.keys], "_pw"), ["_pid", *self.keys]
+        )
+        self._running = Window.partitionBy("_pid", *[column(k) for k in self.keys]).orderBy(
             F.col(value)
         ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         self.table = (
-            self.parts.join(offsets, ["_pid", *self.keys])
-            .withColumn(CUM, F.col("_offset") + F.sum(WEIGHT).over(running))
+            join_on_keys(self.parts, offsets, ["_pid", *self.keys])
+            .withColumn(CUM, F.col("_offset") + F.sum(WEIGHT).over(self._running))
             .drop("_offset")
         )
 
@@ -103,17 +107,34 @@ class RankedValues:
         """One row per group with, for each target, the value at a 1-based rank.
 
         ``targets`` maps an output name to a function of (n, n_nan) giving the
-        rank; a NULL or out-of-range rank gives NULL.
+        rank; a NULL or out-of-range rank gives NULL, and a group whose every
+        target rank is NULL has no row.  Only the range partitions that hold a
+        target rank are ranked row by row: the per-partition offsets locate
+        them, so the running sums touch a few partitions per group instead of
+        every distinct value, and no full shuffle of the frequency table is
+        needed.
         """
+        keys = [column(k) for k in self.keys]
         n, n_nan = F.col(N), F.col(N_NAN)
-        cum, w = F.col(CUM), F.col(WEIGHT)
-        aggs = []
-        for name, rank_of in targets.items():
-            r = rank_of(n, n_nan)
-            hit = (cum - w < r) & (r <= cum)
-            aggs.append(F.max(F.when(hit, F.col(self.value))).alias(name))
-        return self.table.groupBy(*[column(k) for k in self.keys]).agg(
-            F.first(N).alias(N), F.first(N_NAN).alias(N_NAN), *aggs
+        wanted = F.array(
+            *[F.struct(F.lit(name).alias("_name"), rank_of(n, n_nan).alias("_rank")) for name, rank_of in targets.items()]
+        )
+        hits = (
+            self.offsets.select("_pid", *keys, N, N_NAN, "_offset", "_pw", F.inline(wanted))
+            .where((F.col("_rank") > F.col("_offset")) & (F.col("_rank") <= F.col("_offset") + F.col("_pw")))
+            .select("_pid", *keys, N, N_NAN, "_name", (F.col("_rank") - F.col("_offset")).alias("_local"))
+        )
+        # One copy of a target partition's rows per target rank it holds.
+        candidates = join_on_keys(self.parts, hits, ["_pid", *self.keys])
+        per_target = Window.partitionBy("_pid", *keys, "_name").orderBy(F.col(self.value)).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow
+        )
+        ranked = candidates.withColumn("_lcum", F.sum(WEIGHT).over(per_target))
+        picked = ranked.where((F.col("_lcum") - F.col(WEIGHT) < F.col("_local")) & (F.col("_local") <= F.col("_lcum")))
+        return picked.groupBy(*keys).agg(
+            F.first(N).alias(N),
+            F.first(N_NAN).alias(N_NAN),
+            *[F.max(F.when(F.col("_name") == name, F.col(self.value))).alias(name) for name in targets],
         )
 
 

@@ -91,3 +91,9 @@ def test_iterated_trim_matches_a_loop_in_python(spark):
         assert (r["rounds"], r["q1"], r["q3"], r["kept"]) == (rounds, q1, q3, kept), name
         assert (r["lower"], r["upper"]) == (lower, upper)
         assert r["removed"] == len([v for v in vals if v is not None and not math.isnan(v)]) - kept
+
+
+def test_a_null_group_is_ranked_like_any_other(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 2.0), (None, 3.0), ("a", 5.0)], "g string, value double")
+    got = {r["g"]: r["median"] for r in RankedValues(df, ["g"]).at_ranks({"median": median_rank}).collect()}
+    assert got == {None: 2.0, "a": 5.0}
