@@ -5,11 +5,12 @@ so one task would hold a whole column.  Instead the values are reduced to
 a frequency table (value, count) -- map-side combined, so a value that
 fills a third of the table is one row -- and range-partitioned on
 (group keys, value).  The partition id of every row is pinned by a
-checkpoint, per-partition totals give each partition's rank offset, and a
-running sum inside each partition gives every distinct value its
-cumulative count.  The value at rank r is then the row with
-``cum - count < r <= cum``.  Every step is a bounded, partitioned Spark
-operation; no step sees a whole group.
+checkpoint, and per-partition totals give each partition's rank offset.
+A wanted rank r therefore names the one partition holding it, and a
+running sum inside just that partition finds the row with
+``cum - count < r <= cum``.  (``table`` offers the running sums of every
+row for algorithms that walk all ranks.)  Every step is a bounded,
+partitioned Spark operation; no step sees a whole group.
 
 NaN sorts above every number (Spark's order), NULLs are dropped before
 ranking, and ``n_nan`` is kept per group so callers can rank either
@@ -82,6 +83,7 @@ class RankedValues:
         offsets = per_part.select(
             "_pid",
             *[column(k) for k in self.keys],
+            "_pw",
             F.coalesce(
                 F.sum("_pw").over(
                     by_group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
@@ -91,16 +93,14 @@ class RankedValues:
             F.sum("_pw").over(by_group).alias(N),
             F.sum("_pnan").over(by_group).alias(N_NAN),
         )
-        self.offsets = join_on_keys(
-            offsets, per_part.select("_pid", *[column(k) for k in self.keys], "_pw"), ["_pid", *self.keys]
-        )
+        self.offsets = offsets
         self._running = Window.partitionBy("_pid", *[column(k) for k in self.keys]).orderBy(
             F.col(value)
         ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         self.table = (
             join_on_keys(self.parts, offsets, ["_pid", *self.keys])
             .withColumn(CUM, F.col("_offset") + F.sum(WEIGHT).over(self._running))
-            .drop("_offset")
+            .drop("_offset", "_pw")
         )
 
     def at_ranks(self, targets: dict[str, Callable[[Column, Column], Column]]) -> DataFrame:
