@@ -83,5 +83,6 @@ JOBS: dict[str, Job] = {
     "daily_quality_trend": history.daily_quality_trend,
     "report_catalog_upsert": history.report_catalog_upsert,
     "report_anomaly_model": history.report_anomaly_model,
+    "report_column_drift": history.report_column_drift,
     "table_summary_all_tables": zone.table_summary_all_tables,
 }
