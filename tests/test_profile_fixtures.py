@@ -206,3 +206,15 @@ def test_sketch_report_agrees_on_small_data(mixed):
     sketched = profile_report(mixed, sketch_accuracy=10000).first()
     assert exact["numeric_stats"] == sketched["numeric_stats"]
     assert exact["outliers"] == sketched["outliers"]
+
+
+def test_empty_and_all_null_numeric_columns(spark):
+    empty_df = spark.createDataFrame([], "x double, y int")
+    rows = numeric.numeric_stats(empty_df).collect()
+    assert [(r["column"], r["null_count"], r["mean"], r["median"]) for r in rows] == [("x", 0, None, None), ("y", 0, None, None)]
+    assert outliers.iqr_fences(empty_df).count() == 0
+    nulls = spark.createDataFrame([(None, 1.0), (None, 2.0)], "x double, y double")
+    got = {r["column"]: r for r in numeric.numeric_stats(nulls).collect()}
+    assert (got["x"]["null_count"], got["x"]["median"], got["x"]["min"]) == (2, None, None)
+    assert got["y"]["median"] == 1.0
+    assert [r["column"] for r in outliers.iqr_fences(nulls).collect()] == ["y"]
