@@ -49,6 +49,7 @@ JOBS: dict[str, Job] = {
     "value_counts_by_export": exports.value_counts_by_export,
     "table_summary_by_export": exports.table_summary_by_export,
     "export_load_check": exports.export_load_check,
+    "export_key_conflicts": exports.export_key_conflicts,
     "stream_arrival_events": stream_arrivals.stream_arrival_events,
     "stream_admission_quarantine": stream_arrivals.stream_admission_quarantine,
     "stream_null_counts": stream_counts.stream_null_counts,

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.operators import frequencies, numeric, outliers, table
-from plumbline.sources.landing import CUSTOMER_ROWS, ROW_IDENTITY, customer_rows
+from plumbline.functions.text import utc_date
+from plumbline.sources.landing import CUSTOMER_ROWS, ROW_IDENTITY, customer_rows, listing
 
 KEYS = ["source_version"]
 IDENTITY = ROW_IDENTITY[CUSTOMER_ROWS]
@@ -113,3 +114,45 @@ def export_load_check(spark: SparkSession, root: str) -> DataFrame:
         (F.col("rows") - F.col("distinct_indices")).alias("repeated_rows"),
         (F.col("rows") - F.col("distinct_indices")).alias("exact_repeats"),
     )
+
+
+def export_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose email, country or credit limit disagree between export versions
+    loaded on the same UTC day, a sign of loader mix-ups.
+
+    A version's load day is the UTC date of its listing's modification time.
+    E-mails compare after trimming and lower-casing, countries after trimming
+    and upper-casing; NULLs do not count as values.  One grouping by
+    (customer_id, day), combined on the map side, so a customer present in
+    every export costs no more than any other.
+
+    Columns: customer_id, day, versions, emails, countries, credit_limits
+    (distinct values of each), and conflicting fields as text.
+    """
+    rows = customer_rows(spark, root)
+    loaded = listing(spark, root).select(
+        F.col("version_id").alias("source_version"), utc_date(F.col("last_modified")).alias("day")
+    )
+    keyed = rows.join(loaded, "source_version").select(
+        "customer_id",
+        "day",
+        "source_version",
+        F.lower(F.trim("email")).alias("email"),
+        F.upper(F.trim("country")).alias("country"),
+        "credit_limit",
+    )
+    per_day = keyed.groupBy("customer_id", "day").agg(
+        F.count_distinct("source_version").cast("long").alias("versions"),
+        F.count_distinct("email").cast("long").alias("emails"),
+        F.count_distinct("country").cast("long").alias("countries"),
+        F.count_distinct("credit_limit").cast("long").alias("credit_limits"),
+    )
+    fields = F.concat_ws(
+        ",",
+        F.when(F.col("emails") > 1, F.lit("email")),
+        F.when(F.col("countries") > 1, F.lit("country")),
+        F.when(F.col("credit_limits") > 1, F.lit("credit_limit")),
+    )
+    return per_day.where(
+        (F.col("versions") > 1) & ((F.col("emails") > 1) | (F.col("countries") > 1) | (F.col("credit_limits") > 1))
+    ).select("customer_id", "day", "versions", "emails", "countries", "credit_limits", fields.alias("conflicting"))
