@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.llm import exact_dedup, piece_bpe, sharding, token_counts
+from plumbline.llm import decontamination, exact_dedup, piece_bpe, sharding, substring_dedup, token_counts, warc
 from plumbline.session import scratch_path
 from plumbline.sources.landing import read_table
 
@@ -19,12 +19,34 @@ def piece_model(folder: str | None = None) -> bytes:
     return piece_bpe.read_model(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
 
 
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page written to WARC archives and read back through their index."""
+    pages, folder = read_table(spark, root, "pages"), scratch_path(spark, "archives")
+    warc.write_archives(pages, folder)
+    records = warc.read_records(warc.read_index(spark, folder), folder, payloads=False)
+    kind = pages.schema["page_id"].dataType
+    return records.select(F.col("page_id").cast(kind), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(kind), "url")
+
+
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """Which document of each group of exact copies stays."""
     found = exact_dedup.find_copies(read_table(spark, root, "documents"))
     return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 13 words that an earlier one has."""
+    cleaned = substring_dedup.remove_repeats(read_table(spark, root, "documents"), size=13)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_hits(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document is taken from benchmark items."""
+    found = decontamination.find_contamination(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    listed = F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256")
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"), listed, "contaminated")
+
+
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every document."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
