@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.llm import decontamination, exact_dedup, piece_bpe, sharding, substring_dedup, token_counts, warc
+from plumbline.llm import decontamination, exact_dedup, jaccard_join, piece_bpe, sharding, substring_dedup, token_counts, warc
 from plumbline.session import scratch_path
 from plumbline.sources.landing import read_table
 
@@ -40,6 +40,11 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that share at least 90 % of their runs of three words, directly or through others."""
+    return jaccard_join.near_copies(read_table(spark, root, "documents"), n=3, percent=90)
+
+
 def benchmark_hits(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document is taken from benchmark items."""
     found = decontamination.find_contamination(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.llm.words import SPACED, hash_words, slices, windows
+from plumbline.llm.words import SPACED, hash_words, pack, slices, unpack, windows
 
 #: Text bytes whose windows are compared where they are read, before anything is sent.
 LOCAL_BYTES = 16 << 20
@@ -30,15 +30,6 @@ RANGES = 4
 PACKED = "bucket int, doc_id long, hashes binary, docs binary"
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """64-bit values byte by byte: first all highest bytes, so that equal ones lie together and compress."""
-    return np.ascontiguousarray(values.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8).T[::-1]).tobytes()
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1)[::-1].T).view("<u8").ravel()
-
-
 def _by_document(ids: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
     """Each document with its packed hashes."""
     order = np.argsort(ids, kind="stable")
@@ -76,7 +67,7 @@ def _claims(size: int, buckets: int):
                     yield _batch(docs % buckets, docs, packed, [None] * len(docs))
                 hashes, owner = hashes[first], owner[first]
                 cuts = np.searchsorted(hashes, edges)
-                yield _batch(np.arange(buckets), [None] * buckets, map(_pack, np.split(hashes, cuts)), map(_pack, np.split(owner.astype(np.int64), cuts)))
+                yield _batch(np.arange(buckets), [None] * buckets, map(pack, np.split(hashes, cuts)), map(pack, np.split(owner.astype(np.int64), cuts)))
 
     return read
 
@@ -88,8 +79,8 @@ def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if known.num_rows:
             yield known.select(["doc_id", "hashes"])
         claims = batch.filter(batch.column("doc_id").is_null())
-        hashes += [_unpack(x.as_buffer()) for x in claims.column("hashes")]
-        owners += [_unpack(x.as_buffer()).view(np.int64) for x in claims.column("docs")]
+        hashes += [unpack(x.as_buffer()) for x in claims.column("hashes")]
+        owners += [unpack(x.as_buffer()).view(np.int64) for x in claims.column("docs")]
     if not hashes:
         return
     found, owner = np.concatenate(hashes), np.concatenate(owners)

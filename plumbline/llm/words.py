@@ -148,3 +148,13 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
         end = max(at + 1, int(np.searchsorted(bounds, bounds[at] + limit, "right")) - 1)
         yield batch.slice(at, end - at)
         at = end
+
+
+def pack(values: np.ndarray) -> bytes:
+    """64-bit values byte by byte: first all highest bytes, so that equal ones lie together and compress."""
+    return np.ascontiguousarray(values.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8).T[::-1]).tobytes()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    """The values that ``pack`` packed, as unsigned numbers."""
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1)[::-1].T).view("<u8").ravel()
