@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.llm import decontamination, exact_dedup, jaccard_join, piece_bpe, sharding, substring_dedup, token_counts, warc
+from plumbline.llm import decontamination, exact_dedup, jaccard_join, language_id, piece_bpe, quality, sharding, substring_dedup, token_counts, warc
 from plumbline.session import scratch_path
 from plumbline.sources.landing import read_table
 
@@ -68,3 +68,23 @@ def shards_by_bytes(spark: SparkSession, root: str) -> DataFrame:
     """All documents dealt into 16 shards of nearly equal bytes."""
     placed = sharding.shard_by_bytes(read_table(spark, root, "documents"), 16, scratch_path(spark, "slot-map"))
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+def _part(parts: int) -> Column:
+    """A fixed part of the documents, by checksum of the id."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(parts))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, learned from four fifths of the labels."""
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    model = quality.fit(*quality.training_sample(docs, labels.where(_part(5) != 0)))
+    scored = docs.select("doc_id", (_part(5) == 0).alias("held_out"), quality.quality(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them."""
+    docs = read_table(spark, root, "documents")
+    found = language_id.identify(docs.select("doc_id", "text"), docs.where(_part(4) != 2))
+    return found.select("doc_id", (_part(4) == 2).alias("held_out"), "lang_pred", "score")
