@@ -7,26 +7,48 @@ executor costs one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from plumbline.llm import exact_dedup, piece_bpe
+from plumbline.llm import decontamination, exact_dedup, jaccard_join, language_id, piece_bpe
 from plumbline.llm.queries import piece_model
 from plumbline.session import scratch_path
 from plumbline.sources.landing import read_table
 
 
+def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents without a recognisable language, that is without any letter, and fill in missing ``lang`` values."""
+    net = language_id.fit(language_id.training_words(docs))
+    found = language_id.language(F.col("text"), net)["lang"]
+    kept = docs.select(*docs.columns, found.alias("found in text")).where(F.col("found in text") != language_id.UNKNOWN)
+    return kept.withColumn("lang", F.coalesce("lang", "found in text")).select(docs.columns)
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of exact copies."""
     return exact_dedup.drop_copies(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group that shares 80 % of its runs of five words."""
+    return jaccard_join.drop_near_copies(docs, n=5, percent=80)
+
+
+def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents of which at least a twentieth is taken from benchmark items."""
+    return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+
+
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the token ids of every document."""
-    return piece_bpe.encode_documents(docs, piece_model()).drop("decoded")
+    """Add the token ids of every document and the text that they decode to."""
+    return piece_bpe.encode_documents(docs, piece_model())
 
 
 STAGES = [
+    ("language ID", keep_known_languages),
     ("exact dedup", drop_exact_copies),
-    ("SentencePiece encoding", encode),
+    ("n-gram Jaccard join", drop_near_copies),
+    ("benchmark decontamination", drop_benchmark_passages),
+    ("SentencePiece encoding and decoding", encode),
 ]
 
 

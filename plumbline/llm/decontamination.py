@@ -174,3 +174,9 @@ def find_contamination(docs: DataFrame, items: DataFrame, size: int = 13, share:
     return docs.select("doc_id", doc).join(counted, "doc").select(
         "doc_id", F.col("n_words").cast("long").alias("n_words"), n_hit.alias("n_hit"), F.coalesce("item_ids", none).alias("item_ids"), ((n_hit > 0) & (n_hit * share >= F.col("n_words"))).alias("contaminated")
     )
+
+
+def drop_contaminated(docs: DataFrame, items: DataFrame, size: int = 13, share: int = 20) -> DataFrame:
+    """The documents that are not contaminated, in their own columns."""
+    gone = find_contamination(docs, items, size, share).where("contaminated").select("doc_id")
+    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)

@@ -208,8 +208,7 @@ class Reader:
 def language(text: Column, net: Network) -> Column:
     """``struct(lang, score)`` of a text: the likeliest language and its mean probability.
 
-    NULL texts and texts without a letter are ``und`` with score 0, as is every text when nothing
-    was learned.  Equally likely languages go by name.
+    NULL texts and texts without a letter are ``und`` with score 0.  Equally likely languages go by name.
     """
     held: list[Reader] = []
 

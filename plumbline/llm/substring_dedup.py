@@ -27,22 +27,25 @@ LOCAL_BYTES = 16 << 20
 #: Hash ranges per shuffle partition.
 RANGES = 4
 
-PACKED = "bucket int, doc_id long, hashes binary, docs binary"
+PACKED = "bucket int, part int, docs binary, hashes binary"
 
 
-def _by_document(ids: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
-    """Each document with its packed hashes."""
-    order = np.argsort(ids, kind="stable")
-    ids, hashes = ids[order], hashes[order]
-    begins = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]]) if len(ids) else np.zeros(0, np.int64)
-    return ids[begins], [h.tobytes() for h in np.split(hashes, begins[1:])] if len(ids) else []
+def _batch(bucket, part, docs: list[np.ndarray], hashes: list[np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(bucket, pa.int32()), pa.array(part, pa.int32()), pa.array(map(pack, docs), pa.binary()), pa.array(map(pack, hashes), pa.binary())], ["bucket", "part", "docs", "hashes"])
 
 
-def _batch(bucket, doc_id, hashes, docs) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(bucket, pa.int32()), pa.array(doc_id, pa.int64()), pa.array(hashes, pa.binary()), pa.array(docs, pa.binary())], ["bucket", "doc_id", "hashes", "docs"])
+def _repeats(docs: np.ndarray, hashes: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Repeated windows and their documents, packed for each part of the documents."""
+    part = docs % parts
+    order = np.argsort(part, kind="stable")
+    part, docs, hashes = part[order], docs[order], hashes[order]
+    begins = np.flatnonzero(np.r_[True, part[1:] != part[:-1]][: len(part)])
+    if not len(begins):
+        return _batch([], [], [], [])
+    return _batch(part[begins], part[begins], np.split(docs, begins[1:]), np.split(hashes, begins[1:]))
 
 
-def _claims(size: int, buckets: int):
+def _claims(size: int, buckets: int, parts: int):
     edges = np.array([(i << 64) // buckets for i in range(1, buckets)], np.uint64)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,60 +53,64 @@ def _claims(size: int, buckets: int):
             for rows in slices(batch, "text", LOCAL_BYTES):
                 ids = rows.column("doc_id").to_numpy(zero_copy_only=False)
                 order = np.argsort(ids, kind="stable")
-                ids = ids[order]
                 words, bounds = hash_words(rows.column("text").take(pa.array(order)), SPACED)
                 hashes, bounds = windows(words, bounds, size)
                 if not len(hashes):
                     continue
-                owner = np.repeat(ids, np.diff(bounds))
+                owner = np.repeat(ids[order], np.diff(bounds))
                 order = np.argsort(hashes, kind="stable")  # equal hashes stay in the order of their documents
                 hashes, owner = hashes[order], owner[order]
                 first = np.r_[True, hashes[1:] != hashes[:-1]]
-                smallest = owner[np.flatnonzero(first)][np.cumsum(first) - 1]
-                repeats = owner != smallest
-                repeats[1:] &= first[1:] | (owner[1:] != owner[:-1])
-                docs, packed = _by_document(owner[repeats], hashes[repeats])
-                if len(docs):
-                    yield _batch(docs % buckets, docs, packed, [None] * len(docs))
+                later = owner != owner[first][np.cumsum(first) - 1]
+                later[1:] &= first[1:] | (owner[1:] != owner[:-1])
+                yield _repeats(owner[later], hashes[later], parts)
                 hashes, owner = hashes[first], owner[first]
                 cuts = np.searchsorted(hashes, edges)
-                yield _batch(np.arange(buckets), [None] * buckets, map(pack, np.split(hashes, cuts)), map(pack, np.split(owner.astype(np.int64), cuts)))
+                yield _batch(np.arange(buckets), [None] * buckets, np.split(owner, cuts), np.split(hashes, cuts))
 
     return read
 
 
-def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes, owners = [], []
-    for batch in batches:
-        known = batch.filter(batch.column("doc_id").is_valid())
-        if known.num_rows:
-            yield known.select(["doc_id", "hashes"])
-        claims = batch.filter(batch.column("doc_id").is_null())
-        hashes += [unpack(x.as_buffer()) for x in claims.column("hashes")]
-        owners += [unpack(x.as_buffer()).view(np.int64) for x in claims.column("docs")]
-    if not hashes:
-        return
-    found, owner = np.concatenate(hashes), np.concatenate(owners)
-    del hashes, owners
-    order = np.argsort(found)
-    found, owner = found[order], owner[order]
-    if not len(found):
-        return
-    first = np.r_[True, found[1:] != found[:-1]]
-    smallest = np.minimum.reduceat(owner, np.flatnonzero(first))[np.cumsum(first) - 1]
-    later = owner > smallest
-    docs, packed = _by_document(owner[later], found[later])
-    if len(docs):
-        yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(packed, pa.binary())], ["doc_id", "hashes"])
-
-
-def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
-    """``doc_id, hashes``: the windows of each document that also start in a document with a smaller id."""
+def _resolve(parts: int):
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for batch in batches:
+            yield batch.filter(batch.column("part").is_valid()).select(["part", "docs", "hashes"])
+            claims = batch.filter(batch.column("part").is_null())
+            hashes += [unpack(x.as_buffer()) for x in claims.column("hashes")]
+            owners += [unpack(x.as_buffer()).view(np.int64) for x in claims.column("docs")]
+        hashes, owners = np.concatenate(hashes), np.concatenate(owners)
+        if len(hashes):
+            order = np.argsort(hashes)
+            hashes, owners = hashes[order], owners[order]
+            first = np.r_[True, hashes[1:] != hashes[:-1]]
+            later = owners > np.minimum.reduceat(owners, np.flatnonzero(first))[np.cumsum(first) - 1]
+            yield _repeats(owners[later], hashes[later], parts).select(["part", "docs", "hashes"])
+
+    return compare
+
+
+def repeated_windows(docs: DataFrame, size: int, parts: int) -> DataFrame:
+    """``part, docs, hashes``: windows that also start in a document with a smaller id, packed by ``doc_id`` modulo ``parts``."""
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
-    packed = texts.mapInArrow(_claims(size, RANGES * partitions), PACKED)
-    found = packed.repartition(partitions, "bucket").mapInArrow(_resolve, "doc_id long, hashes binary")
-    return found.groupBy("doc_id").agg(F.collect_list("hashes").alias("hashes"))
+    packed = texts.mapInArrow(_claims(size, RANGES * partitions, parts), PACKED)
+    return packed.repartition(partitions, "bucket").mapInArrow(_resolve(parts), "part int, docs binary, hashes binary")
+
+
+def _remove(text: str, known: np.ndarray, size: int) -> tuple[int, int, list[tuple[int, int]], str]:
+    """Word count, removed words, removed intervals and kept words of a text with the given repeated windows."""
+    words = text.encode().split()
+    if not len(known):
+        return len(words), 0, [], b" ".join(words).decode()
+    hashed, _ = windows(*hash_words(pa.array([text]), SPACED), size)
+    at = np.flatnonzero(np.isin(hashed, known))
+    cover = np.zeros(len(words) + 1, np.int64)
+    np.add.at(cover, at, 1)
+    np.add.at(cover, at + size, -1)
+    keep = np.cumsum(cover)[:-1] == 0
+    edges = np.flatnonzero(np.diff(np.r_[True, keep, True].astype(np.int8)))
+    return len(words), len(words) - int(keep.sum()), [tuple(x) for x in edges.reshape(-1, 2).tolist()], b" ".join(compress(words, keep)).decode()
 
 
 def remove_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
@@ -115,32 +122,22 @@ def remove_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
     and so do documents without an id.  Ids must be whole numbers; rows that share an
     id never repeat each other.
     """
-    kind = "struct<n_words: long, n_removed: long, removed: array<struct<start: int, end: int>>, kept: string>"
-
-    @F.arrow_udf(kind)
-    def remove(texts: pa.Array, repeated: pa.Array) -> pa.Array:
-        out = []
-        for text, hashes in zip(texts, repeated):
-            words = (text.as_py() or "").encode().split()
-            spans, gone = [], 0
-            if hashes.is_valid:
-                hashed, _ = windows(*hash_words(pa.array([text.as_py()], pa.string()), SPACED), size)
-                known = np.concatenate([np.frombuffer(h.as_buffer(), np.uint64) for h in hashes.values])
-                at = np.flatnonzero(np.isin(hashed, known))
-                cover = np.zeros(len(words) + 1, np.int64)
-                np.add.at(cover, at, 1)
-                np.add.at(cover, at + size, -1)
-                keep = np.cumsum(cover)[:-1] == 0
-                edges = np.flatnonzero(np.diff(np.r_[True, keep, True].astype(np.int8)))
-                spans = [{"start": int(a), "end": int(b)} for a, b in edges.reshape(-1, 2)]
-                gone = len(words) - int(keep.sum())
-                kept = b" ".join(compress(words, keep))
-            else:
-                kept = b" ".join(words)
-            out.append({"n_words": len(words), "n_removed": gone, "removed": spans, "kept": kept.decode()})
-        span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
-        return pa.array(out, pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("removed", pa.list_(span)), ("kept", pa.string())]))
-
-    texts = docs.select(F.col("doc_id"), "text")
-    joined = texts.join(repeated_windows(docs, size), "doc_id", "left")
-    return joined.select("doc_id", remove("text", "hashes").alias("result")).select("doc_id", "result.*")
+    parts = RANGES * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) + 1
+    span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(span), pa.string()]
+
+    def clean(texts: pa.Table, repeats: pa.Table) -> pa.Table:
+        owners = np.concatenate([np.zeros(0, np.int64), *(unpack(x.as_buffer()).view(np.int64) for x in repeats["docs"])])
+        hashes = np.concatenate([np.zeros(0, np.uint64), *(unpack(x.as_buffer()) for x in repeats["hashes"])])
+        order = np.argsort(owners, kind="stable")
+        owners, hashes = owners[order], hashes[order]
+        ids = texts["doc_id"].to_pylist()
+        begins, ends = (np.searchsorted(owners, [-1 if i is None else i for i in ids], side) for side in ("left", "right"))
+        rows = [(i, *_remove(t.as_py() or "", hashes[a:b] if i is not None else hashes[:0], size)) for i, t, a, b in zip(ids, texts["text"], begins, ends)]
+        columns = list(zip(*rows)) or [[]] * 5
+        columns[3] = [[{"start": a, "end": b} for a, b in spans] for spans in columns[3]]
+        return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["doc_id", "n_words", "n_removed", "removed", "kept"])
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.pmod(F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), F.lit(parts)).cast("int").alias("part"))
+    cleaned = texts.groupBy("part").cogroup(repeated_windows(docs, size, parts).groupBy("part")).applyInArrow(clean, "doc_id long, n_words long, n_removed long, removed array<struct<start: int, end: int>>, kept string")
+    return cleaned.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
