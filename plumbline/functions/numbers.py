@@ -27,7 +27,7 @@ def percent_of(part: Column, whole: Column) -> Column:
     """
     n = part.cast("long") * F.lit(1000)
     d = whole.cast("long")
-    q = F.floor(n / d).cast("long")
+    q = F.call_function("div", n, F.when(d != 0, d))
     r = n - q * d
     twice = r * 2
     up = F.when(twice > d, F.lit(1)).when(

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
 def utc_wall_clock(ts: Column) -> Column:
-    """Shift a timestamp so that rendering it in the session zone shows UTC wall-clock time."""
-    return F.to_utc_timestamp(ts, F.current_timezone())
+    """UTC wall-clock time of an instant, as a timestamp without a time zone.
+
+    Counted from the epoch, so clock changes of the session's zone play no part.
+    """
+    seconds = (F.unix_micros(ts).cast("decimal(20,0)") * F.lit(Decimal("0.000001"))).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
 def value_text(c: Column, data_type: T.DataType) -> Column:
@@ -22,7 +28,7 @@ def value_text(c: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, (T.StringType, T.VarcharType, T.CharType)):
         return c.cast("string")
     if isinstance(data_type, T.TimestampType):
-        return utc_wall_clock(c).cast(T.TimestampNTZType()).cast("string")
+        return utc_wall_clock(c).cast("string")
     if isinstance(data_type, (T.BooleanType, T.DateType, T.TimestampNTZType, T.NumericType)):
         return c.cast("string")
     if isinstance(data_type, T.BinaryType):
@@ -39,7 +45,9 @@ def utc_date(ts: Column) -> Column:
 
 def utc_iso(ts: Column) -> Column:
     """ISO-8601 text of an instant in UTC, with microseconds and a ``Z`` suffix."""
-    return F.date_format(utc_wall_clock(ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    seconds = F.translate(F.substring_index(utc_wall_clock(ts).cast("string"), ".", 1), " ", "T")
+    micros = F.lpad(F.pmod(F.unix_micros(ts), F.lit(1_000_000)).cast("string"), 6, "0")
+    return F.concat(seconds, F.lit("."), micros, F.lit("Z"))
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:

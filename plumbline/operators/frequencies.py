@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from plumbline.functions.columns import ColumnInfo, column, non_numeric_columns, text_columns
 from plumbline.functions.text import value_text
-from plumbline.operators.common import empty, join_on_keys, skeleton
+from plumbline.operators.common import chunks, empty, join_on_keys, skeleton, union_all
 
 TEXT_STATS = ("null_count", "distinct_count", "min_length", "max_length", "most_occurred")
 
@@ -80,6 +80,8 @@ def text_stats(
     if not cols:
         return empty(df, keys, out_fields)
 
+    if not set(metrics) - {"null_count", "min_length", "max_length"}:
+        return _text_sizes(df, keys, cols, metrics)
     if freq is None:
         freq = frequency_table(df, keys, cols)
     else:
@@ -103,6 +105,21 @@ def text_stats(
     return joined.select(*[column(k) for k in keys], "position", "column", *outs)
 
 
+def _text_sizes(df: DataFrame, keys: Sequence[str], cols: Sequence[ColumnInfo], metrics: Sequence[str]) -> DataFrame:
+    """NULL counts and length ranges in one aggregate over the rows; no value leaves its task."""
+    made = {
+        "null_count": lambda x: F.count_if(x.isNull()),
+        "min_length": lambda x: F.min(F.length(x)),
+        "max_length": lambda x: F.max(F.length(x)),
+    }
+    parts = []
+    for part in chunks(cols, len(metrics)):
+        wide = df.groupBy(*[column(k) for k in keys]).agg(*[made[m](column(c.name)).alias(f"{m}_{c.position}") for c in part for m in metrics])
+        rows = [F.struct(F.lit(c.position).cast("int").alias("position"), F.lit(c.name).alias("column"), *[F.col(f"{m}_{c.position}").alias(m) for m in metrics]) for c in part]
+        parts.append(wide.select(*[column(k) for k in keys], F.inline(F.array(*rows))))
+    return union_all(parts)
+
+
 def value_counts(df: DataFrame, keys: Sequence[str] = (), k: int = 5) -> DataFrame:
     """Top ``k`` values with counts of every non-numeric column: keys..., column, rank, value, count.
 

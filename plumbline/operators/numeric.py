@@ -7,7 +7,7 @@ and sorts above every number.
 
 Plan: one wide aggregate computes the counts and moments of all numeric
 columns together (map-side partial aggregation, so a hot group costs no
-more than any other); the median comes from the distributed rank operator.
+more than any other); the median comes from the rank operator, which narrows it down in three scans.
 With ``exact=False`` the median is Spark's mergeable quantile sketch at
 ``accuracy`` instead.
 """
@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from plumbline.functions.columns import column, numeric_columns
 from plumbline.functions.numbers import round_stat
 from plumbline.operators.common import chunks, empty, join_on_keys, union_all
-from plumbline.operators.ranks import POSITION, RankedValues, median_rank, numeric_long
+from plumbline.operators.ranks import POSITION, at_ranks, median_rank, numeric_long
 
 STATS = ("null_count", "mean", "stddev", "min", "max", "median", "skew", "kurtosis")
 
@@ -69,18 +69,13 @@ def numeric_stats(
     metrics: Sequence[str] = STATS,
     exact: bool = True,
     accuracy: int = 10000,
-    ranked: RankedValues | None = None,
-    buffered: bool = False,
+    ranked: DataFrame | None = None,
 ) -> DataFrame:
     """One row per (group and) numeric column: keys..., position, column, metrics...
 
     ``metrics`` selects a subset, so a single-statistic query only builds the
     aggregates it needs.  Columns come in schema order of ``position``.
-    ``ranked`` reuses a ranked-values table of the same columns and keys.
-    ``buffered=True`` computes the exact median inside the wide aggregate
-    (``percentile_disc``, which buffers a group's values in one task); it is
-    meant for inputs whose size has been checked to be small, such as one
-    landed file, where it saves the jobs of the distributed rank operator.
+    ``ranked`` reuses medians found earlier (see ``order_statistics``).
     """
     keys = list(keys)
     metrics = [m for m in STATS if m in metrics]
@@ -91,21 +86,17 @@ def numeric_stats(
         return empty(df, keys, out_fields)
 
     moment_metrics = [m for m in metrics if m != "median"]
-    buffered_median = "median" in metrics and buffered
-    in_wide = moment_metrics + (["median"] if buffered_median else [])
     per_column_fields = sum(_BUFFER_FIELDS[m] for m in moment_metrics) + 1
     parts = []
     for part in chunks(cols, per_column_fields):
         aggs = [a for c in part for a in _moment_aggs(column(c.name).cast("double"), c.position, moment_metrics)]
-        if buffered_median:
-            aggs += [disc(c.name, 0.5).alias(f"median_{c.position}") for c in part]
         wide = df.groupBy(*[column(k) for k in keys]).agg(F.count(F.lit(1)).alias("_rows"), *aggs)
         per_column = F.array(
             *[
                 F.struct(
                     F.lit(c.position).cast("int").alias("position"),
                     F.lit(c.name).alias("column"),
-                    *[F.col(f"{m}_{c.position}").alias(m) for m in in_wide],
+                    *[F.col(f"{m}_{c.position}").alias(m) for m in moment_metrics],
                 )
                 for c in part
             ]
@@ -113,12 +104,11 @@ def numeric_stats(
         parts.append(wide.select(*[column(k) for k in keys], F.inline(per_column)))
     long = union_all(parts)
 
-    if "median" in metrics and not buffered_median:
+    if "median" in metrics:
         if exact:
-            ranked = ranked or RankedValues(numeric_long(df, keys, cols), keys + [POSITION])
-            medians = ranked.at_ranks(
-                {"median": median_rank}
-            ).select(*[column(k) for k in keys], POSITION, "median")
+            if ranked is None:
+                ranked = at_ranks(numeric_long(df, keys, cols), keys + [POSITION], {"median": median_rank}, few=not keys)
+            medians = ranked.select(*[column(k) for k in keys], POSITION, "median")
         else:
             medians = approx_medians(df, keys, cols, accuracy)
         long = join_on_keys(long, medians, keys + [POSITION], "left")
@@ -129,16 +119,6 @@ def numeric_stats(
     return long.select(*[column(k) for k in keys], "position", "column", *rounded)
 
 
-def disc(name: str, p: float, skip_nan: bool = False):
-    """Exact percentile without interpolation of a column taken as double: the
-    smallest value with at least p * n values <= it (NaN sorts last)."""
-    ref = "`" + name.replace("`", "``") + "`"
-    x = f"CAST({ref} AS DOUBLE)"
-    if skip_nan:
-        x = f"CASE WHEN isnan({x}) THEN NULL ELSE {x} END"
-    return F.expr(f"percentile_disc({float(p)!r}) WITHIN GROUP (ORDER BY {x})")
-
-
 def approx_medians(df: DataFrame, keys: Sequence[str], cols, accuracy: int) -> DataFrame:
     """Median from Spark's quantile sketch, NaN ranked above every number.
 

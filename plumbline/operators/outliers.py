@@ -6,9 +6,8 @@ q1 and q3 and are not rounded.  A value is an outlier when strictly below
 the lower fence or strictly above the upper one; NaN counts as above and
 NULL never counts.  Outlier extremes are rounded half up to one decimal.
 
-Exact quartiles come from the distributed rank operator.  The outlier
-aggregate runs over the same pinned frequency table (one row per distinct
-value), joined to the fences on (keys, position).
+Exact quartiles come from the rank operator.  Outliers are then counted in one more scan;
+without keys the few fences are broadcast to it, so no values are shuffled.
 """
 
 from __future__ import annotations
@@ -31,7 +30,9 @@ from plumbline.operators.ranks import (
     VALUE,
     WEIGHT,
     RankedValues,
+    at_ranks,
     ceil_fraction,
+    median_rank,
     numeric_long,
 )
 
@@ -56,23 +57,30 @@ def _with_fences(q: DataFrame, multiplier: float) -> DataFrame:
     )
 
 
-def quartiles(ranked: RankedValues) -> DataFrame:
-    """keys..., position, q1, q3 (NaN excluded) for groups with at least one number."""
-    q = ranked.at_ranks({"q1": ceil_fraction(1, 4), "q3": ceil_fraction(3, 4)})
-    return q.where(F.col(N) - F.col(N_NAN) > 0)
+QUARTILES = {"q1": ceil_fraction(1, 4), "q3": ceil_fraction(3, 4)}
+
+
+def order_statistics(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """keys..., position, n, n_nan, q1, q3, median of every numeric column, found together."""
+    keys = list(keys)
+    values = numeric_long(df, keys, numeric_columns(df))
+    return at_ranks(values, keys + [POSITION], QUARTILES | {"median": median_rank}, few=not keys)
 
 
 def iqr_fences(
-    df: DataFrame, keys: Sequence[str] = (), multiplier: float = 1.5, ranked: RankedValues | None = None
+    df: DataFrame, keys: Sequence[str] = (), multiplier: float = 1.5, ranked: DataFrame | None = None
 ) -> DataFrame:
-    """keys..., position, column, q1, q3, lower, upper: exact quartile fences."""
+    """keys..., position, column, q1, q3, lower, upper: exact quartile fences.
+
+    ``ranked`` reuses quartiles found earlier (see ``order_statistics``).
+    """
     keys = list(keys)
     cols = numeric_columns(df)
     if not cols:
         return empty(df, keys, FENCE_FIELDS)
-    ranked = ranked or RankedValues(numeric_long(df, keys, cols), keys + [POSITION])
-    q = _with_fences(quartiles(ranked), multiplier)
-    return q.select(
+    if ranked is None:
+        ranked = at_ranks(numeric_long(df, keys, cols), keys + [POSITION], QUARTILES, few=not keys)
+    return _with_fences(ranked.where(F.col("q1").isNotNull()), multiplier).select(
         *[column(k) for k in keys],
         POSITION,
         _names(cols)[F.col(POSITION)].alias("column"),
@@ -123,22 +131,19 @@ def _is_outlier(v, lower, upper):
     return (v < lower) | (v > upper)
 
 
-def outlier_summary_from(
-    values: DataFrame, fences: DataFrame, keys: Sequence[str], weight: str | None = None
-) -> DataFrame:
-    """Count and extremes of outliers, from values (keys..., position, value[, weight])."""
+def outlier_summary_from(values: DataFrame, fences: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Count and extremes of outliers, from values (keys..., position, value)."""
     keys = list(keys)
     v = F.col(VALUE)
     joined = join_on_keys(values, fences, keys + [POSITION])
     out = _is_outlier(v, F.col("lower"), F.col("upper"))
-    w = F.col(weight) if weight else F.lit(1)
     agg = joined.groupBy(*[column(k) for k in keys], POSITION).agg(
         F.first("column").alias("column"),
         F.first("q1").alias("q1"),
         F.first("q3").alias("q3"),
         F.first("lower").alias("lower"),
         F.first("upper").alias("upper"),
-        F.sum(F.when(out, w).otherwise(F.lit(0))).cast("long").alias("num_outliers"),
+        F.count_if(out).alias("num_outliers"),
         F.min(F.when(out, v)).alias("min_outlier"),
         F.max(F.when(out, v)).alias("max_outlier"),
     )
@@ -156,42 +161,11 @@ def outlier_summary_from(
     )
 
 
-def buffered_fences(df: DataFrame, keys: Sequence[str] = (), multiplier: float = 1.5) -> DataFrame:
-    """Exact fences from ``percentile_disc`` in one aggregate, for inputs checked to be small."""
-    from plumbline.operators.numeric import disc
-
-    keys = list(keys)
-    cols = numeric_columns(df)
-    if not cols:
-        return empty(df, keys, FENCE_FIELDS)
-    aggs = []
-    for c in cols:
-        aggs += [disc(c.name, 0.25, skip_nan=True).alias(f"q1_{c.position}"),
-                 disc(c.name, 0.75, skip_nan=True).alias(f"q3_{c.position}")]
-    agg = df.groupBy(*[column(k) for k in keys]).agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(c.position).cast("int").alias("position"),
-                F.lit(c.name).alias("column"),
-                F.col(f"q1_{c.position}").alias("q1"),
-                F.col(f"q3_{c.position}").alias("q3"),
-            )
-            for c in cols
-        ]
-    )
-    long = agg.select(*[column(k) for k in keys], F.inline(rows)).where(F.col("q1").isNotNull())
-    return _with_fences(long, multiplier).select(
-        *[column(k) for k in keys], "position", "column", "q1", "q3", "lower", "upper"
-    )
-
-
 def outlier_summary(
     df: DataFrame,
     keys: Sequence[str] = (),
     multiplier: float = 1.5,
-    ranked: RankedValues | None = None,
-    buffered: bool = False,
+    ranked: DataFrame | None = None,
 ) -> DataFrame:
     """keys..., position, column, q1, q3, lower, upper, num_outliers, min_outlier, max_outlier.
 
@@ -206,15 +180,11 @@ def outlier_summary(
     ]
     if not cols:
         return empty(df, keys, fields)
-    if buffered:
-        fences = buffered_fences(df, keys, multiplier)
-        if not keys:
-            # Without keys the fences have one row per numeric column of the schema.
-            fences = F.broadcast(fences)
-        return outlier_summary_from(numeric_long(df, keys, cols), fences, keys)
-    ranked = ranked or RankedValues(numeric_long(df, keys, cols), keys + [POSITION])
     fences = iqr_fences(df, keys, multiplier, ranked)
-    return outlier_summary_from(ranked.parts, fences, keys, weight=WEIGHT)
+    if not keys:
+        # Without keys the fences have one row per numeric column of the schema.
+        fences = F.broadcast(fences)
+    return outlier_summary_from(numeric_long(df, keys, cols), fences, keys)
 
 
 def approx_outlier_summary(
@@ -266,7 +236,7 @@ def outlier_rows(df: DataFrame, name: str, multiplier: float = 1.5) -> DataFrame
     return df.where(_is_outlier(x, F.lit(lower), F.lit(upper)))
 
 
-def iterated_trim(df: DataFrame, multiplier: float = 1.5, max_rounds: int = 1000) -> DataFrame:
+def iterated_trim(df: DataFrame, multiplier: float = 1.5) -> DataFrame:
     """Repeat IQR fencing on the values that remain until a round removes nothing.
 
     The values that survive every round form one contiguous stretch of each
@@ -302,7 +272,7 @@ def iterated_trim(df: DataFrame, multiplier: float = 1.5, max_rounds: int = 1000
     table = ranked.table.where(~F.isnan(F.col(VALUE))).select(POSITION, VALUE, WEIGHT, CUM, N, N_NAN)
     table = table.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        state, totals = _trim_rounds(table, multiplier, max_rounds)
+        state, totals = _trim_rounds(table, multiplier)
     finally:
         table.unpersist()
     names = {c.position: c.name for c in cols}
@@ -313,7 +283,7 @@ def iterated_trim(df: DataFrame, multiplier: float = 1.5, max_rounds: int = 1000
     return spark.createDataFrame(rows, T.StructType(fields))
 
 
-def _trim_rounds(table: DataFrame, multiplier: float, max_rounds: int):
+def _trim_rounds(table: DataFrame, multiplier: float):
     """Run trimming rounds over a pinned (position, value, cnt, cum, n, n_nan) table."""
     totals = {
         r[POSITION]: int(r[N] - r[N_NAN])
@@ -322,10 +292,8 @@ def _trim_rounds(table: DataFrame, multiplier: float, max_rounds: int):
     pos, cum, w, v = F.col(POSITION), F.col(CUM), F.col(WEIGHT), F.col(VALUE)
     # per position: [a, b, rounds, q1, q3, lower, upper, done]
     state = {p: [0, m, 0, None, None, None, None, False] for p, m in totals.items() if m > 0}
-    for _ in range(max_rounds):
-        active = {p: s for p, s in state.items() if not s[7]}
-        if not active:
-            break
+    # Every round removes a value of each active column or ends it, so the loop ends.
+    while active := {p: s for p, s in state.items() if not s[7]}:
         targets = {}
         for p, s in active.items():
             m = s[1] - s[0]

@@ -8,14 +8,14 @@ messages repeat a body; jobs that count records identify a record by
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plumbline.functions import paths
 from plumbline.functions.json_docs import parse_event
 from plumbline.functions.text import seconds_between, utc_date
-from plumbline.operators.ranks import RankedValues, ceil_fraction
+from plumbline.operators.ranks import at_ranks, ceil_fraction
 from plumbline.session import scratch_path
 from plumbline.sources import batches
 from plumbline.sources.landing import INBOX_EVENTS, listing, read_table
@@ -24,11 +24,12 @@ CREATED = "ObjectCreated:"
 
 
 def event_time(text: Column) -> Column:
-    """An ISO-8601 instant (``...Z`` or with an offset); NULL when it does not parse."""
-    return F.coalesce(
-        F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSXXX")),
-        F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")),
-    )
+    """An ISO-8601 instant (``...Z`` or with an offset) with any fraction of a second; NULL when it does not parse.
+
+    Digits after the microseconds are dropped.
+    """
+    iso = text.rlike(r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)$")
+    return F.when(iso, F.regexp_replace(text, r"(\.\d{6})\d+", "$1").try_cast("timestamp"))
 
 
 def explode_records(events: DataFrame, *carry: str) -> DataFrame:
@@ -72,17 +73,17 @@ def flatten_events(events: DataFrame) -> DataFrame:
     )
 
 
-def first_deliveries(events: DataFrame) -> DataFrame:
-    """One row per message: the body of its first attempt and its earliest receipt."""
-    return events.groupBy("message_id").agg(
-        F.min_by("body", "attempt").alias("body"),
-        F.min("received_at").alias("first_received"),
-    )
-
-
 def unique_records(events: DataFrame) -> DataFrame:
-    """Records counted once per (message_id, record_index), with first_received."""
-    return explode_records(first_deliveries(events), "message_id", "first_received")
+    """Records counted once per (message_id, record_index), with the message's first_received.
+
+    Every delivery is read, so a record that the first body lost is taken from a later one;
+    of several, the earliest attempt counts.
+    """
+    first = F.min("received_at").over(Window.partitionBy("message_id")).alias("first_received")
+    records = explode_records(events.select("message_id", "attempt", "body", first), "message_id", "attempt", "first_received")
+    rest = [c for c in records.columns if c not in ("message_id", "record_index", "attempt")]
+    kept = records.groupBy("message_id", "record_index").agg(F.min_by(F.struct(*rest), "attempt").alias("r"))
+    return kept.select("message_id", "record_index", "r.*")
 
 
 def arrival_events(spark: SparkSession, root: str) -> DataFrame:
@@ -214,8 +215,7 @@ def event_redeliveries(spark: SparkSession, root: str) -> DataFrame:
 def arrival_lag(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC day of creation: record count, exact p50/p95 and max lag, late records.
 
-    Percentiles use the distributed rank operator keyed by day, so a busy
-    day is ranked across many tasks.
+    Percentiles come from the rank operator keyed by day, so no task sorts a busy day.
     """
     recs = unique_records(read_table(spark, root, INBOX_EVENTS)).where(
         F.col("event_name").startswith(CREATED) & F.col("event_time").isNotNull()
@@ -229,8 +229,8 @@ def arrival_lag(spark: SparkSession, root: str) -> DataFrame:
         F.max("value").alias("max_seconds"),
         F.count_if(F.col("value") > 3600).cast("long").alias("late_records"),
     )
-    pct = RankedValues(lags, ["day"]).at_ranks(
-        {"p50_seconds": ceil_fraction(1, 2), "p95_seconds": ceil_fraction(95, 100)}
+    pct = at_ranks(
+        lags, ["day"], {"p50_seconds": ceil_fraction(1, 2), "p95_seconds": ceil_fraction(95, 100)}
     )
     return per_day.join(pct.select("day", "p50_seconds", "p95_seconds"), "day").select(
         "day", "records", "p50_seconds", "p95_seconds", "max_seconds", "late_records"

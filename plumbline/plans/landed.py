@@ -28,7 +28,7 @@ def field_count(line: Column) -> Column:
 
     Closed quoted spans are removed, then anything after an unclosed quote.
     """
-    unquoted = F.regexp_replace(F.regexp_replace(line, '"[^"]*"', ""), '".*$', "")
+    unquoted = F.regexp_replace(F.regexp_replace(line, '"[^"]*"', ""), '(?s)".*$', "")
     return (F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1).cast("int")
 
 

@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 
 from plumbline.functions import paths
 from plumbline.functions.text import utc_iso
-from plumbline.functions.columns import non_numeric_columns, numeric_columns
+from plumbline.functions.columns import column, non_numeric_columns, numeric_columns
 from plumbline.operators import frequencies, numeric, outliers, table
-from plumbline.operators.ranks import POSITION, RankedValues, numeric_long
-from plumbline.session import scratch_path
+from plumbline.session import pin, scratch_path
 from plumbline.sources import report_store
 from plumbline.sources.landing import (
     CUSTOMER_ROWS,
@@ -44,23 +43,19 @@ def profile_report(
     sample_size: int = 10,
     top_k: int = 5,
     multiplier: float = 1.5,
-    buffered: bool = False,
     sketch_accuracy: int | None = None,
 ) -> DataFrame:
     """The six data sections of the quality report for any table, as one row.
 
-    Quantiles (median, quartile fences) are exact by default, from the
-    distributed rank operator.  ``buffered=True`` computes them inside single
-    aggregates and is for inputs whose size has been checked to be small (one
-    landed file).  ``sketch_accuracy`` switches to Spark's mergeable quantile
+    Quantiles (median, quartile fences) are exact by default; they are found
+    together, once, and kept as one row per column.  ``sketch_accuracy`` switches to Spark's mergeable quantile
     sketch at relative rank error 1 / accuracy, in bounded memory per column.
     """
     num_cols = numeric_columns(df)
     sketch = sketch_accuracy is not None
-    exact_ranks = num_cols and not buffered and not sketch
-    ranked = RankedValues(numeric_long(df, [], num_cols), [POSITION]) if exact_ranks else None
+    ranked = pin(outliers.order_statistics(df)) if num_cols and not sketch else None
     ns = numeric.numeric_stats(
-        df, ranked=ranked, buffered=buffered, exact=not sketch, accuracy=sketch_accuracy or 10000
+        df, ranked=ranked, exact=not sketch, accuracy=sketch_accuracy or 10000
     )
     other_cols = non_numeric_columns(df)
     freq = frequencies.frequency_table(df, [], other_cols) if other_cols else None
@@ -68,7 +63,7 @@ def profile_report(
     if sketch:
         out = outliers.approx_outlier_summary(df, multiplier=multiplier, relative_error=1.0 / sketch_accuracy)
     else:
-        out = outliers.outlier_summary(df, multiplier=multiplier, ranked=ranked, buffered=buffered)
+        out = outliers.outlier_summary(df, multiplier=multiplier, ranked=ranked)
     vc = frequencies.top_values(freq, [], other_cols, top_k) if other_cols else frequencies.value_counts(df, k=top_k)
     summary = table.table_summary(df, identity=identity)
 
@@ -90,7 +85,7 @@ def profile_report(
         ).alias("value_counts")
     )
     sample_section = table.sample_rows(df, sample_size).agg(
-        F.collect_list(F.struct(*[F.col(f"`{c}`") for c in df.columns])).alias("sample")
+        F.collect_list(F.struct(*[column(c) for c in df.columns])).alias("sample")
     )
     summary_col = F.struct(
         F.col("rows"),

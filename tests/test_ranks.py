@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from plumbline.operators.ranks import RankedValues, ceil_fraction, median_rank
+from plumbline.operators.ranks import RankedValues, at_ranks, ceil_fraction, median_rank
 
 
 def brute(values, p_num, p_den, skip_nan):
@@ -35,11 +35,10 @@ def test_ranks_match_a_sort_per_group(spark):
         v = rng.choice([None, float("nan"), 0.0, -0.0, 42.0, 42.0, 42.0]) if rng.random() < 0.3 else rng.gauss(0, 100)
         rows.append((g, v))
     df = spark.createDataFrame(rows, "g string, value double").repartition(5)
-    ranked = RankedValues(df.where(F.col("value").isNotNull()), ["g"])
     got = {
         r["g"]: r
-        for r in ranked.at_ranks(
-            {"q1": ceil_fraction(1, 4), "q3": ceil_fraction(3, 4), "median": median_rank}
+        for r in at_ranks(
+            df.where(F.col("value").isNotNull()), ["g"], {"q1": ceil_fraction(1, 4), "q3": ceil_fraction(3, 4), "median": median_rank}
         ).collect()
     }
     groups = {}
@@ -95,5 +94,5 @@ def test_iterated_trim_matches_a_loop_in_python(spark):
 
 def test_a_null_group_is_ranked_like_any_other(spark):
     df = spark.createDataFrame([(None, 1.0), (None, 2.0), (None, 3.0), ("a", 5.0)], "g string, value double")
-    got = {r["g"]: r["median"] for r in RankedValues(df, ["g"]).at_ranks({"median": median_rank}).collect()}
+    got = {r["g"]: r["median"] for r in at_ranks(df, ["g"], {"median": median_rank}).collect()}
     assert got == {None: 2.0, "a": 5.0}
