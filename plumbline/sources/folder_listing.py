@@ -1,89 +1,73 @@
-"""A streaming source listing the files of a folder: one row per new file.
-
-Spark's file sources emit no row for a zero-byte file and hide names
-starting with ``_``, yet the arrival handler must judge every object.
-This source lists the folder (recursively, through Arrow's file systems:
-local, S3, GCS, HDFS) and emits ``path``, ``length`` and
-``modification_time`` of files not seen before, without reading contents.
-
-Progress is the newest modification time processed plus the names seen
-at exactly that time, so the offset stays small however many files
-arrive; files must get their modification time when they land, as
-object stores give them.  Register with ``register(spark)`` and read
-with ``spark.readStream.format(FORMAT).option("path", folder)``.
+"""A streaming source that lists a folder: every trigger gives one row per stored file.
+
+Spark's file sources emit no row for a zero-byte file and hide names starting with
+``_``, yet the arrival handler must judge every object.  This source lists the folder
+through Arrow's file systems (local, S3, GCS, HDFS) and emits ``path``, ``length`` and
+``modification_time`` without reading contents.  Each folder directly below the
+watched one is listed by a task of its own.
+
+The source keeps no memory of files: which ones are new is decided against the table
+of files already handled (see ``streaming.watcher``), so a file that appears late with an
+old modification time is found like any other.  Register with ``register(spark)`` and
+read with ``spark.readStream.format(FORMAT).option("path", folder)``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import sys
+import time
 
 from pyspark.sql import SparkSession
-from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 FORMAT = "plumbline_folder_listing"
 SCHEMA = "path string, length bigint, modification_time timestamp"
 
 
-def list_files(root: str):
-    """(path, size, mtime_ns) for every regular file under ``root``."""
+def list_folder(folder: str, recursive: bool):
+    """(path, is a folder, size, modification time) of what a folder holds; a missing folder holds nothing."""
     import pyarrow.fs as pafs
 
-    if root.startswith("file://"):
-        root = root[len("file://"):]
-    elif root.startswith("file:"):
-        root = root[len("file:"):]
-    if "://" in root:
-        scheme = root.split("://", 1)[0] + "://"
-        fs, base = pafs.FileSystem.from_uri(root)
+    if folder.startswith("file:"):
+        folder = "/" + folder[len("file:") :].lstrip("/")
+    if "://" in folder:
+        scheme = folder.split("://", 1)[0] + "://"
+        fs, base = pafs.FileSystem.from_uri(folder)
     else:
-        scheme, fs, base = "", pafs.LocalFileSystem(), root
-    out = []
-    for info in fs.get_file_info(pafs.FileSelector(base, recursive=True, allow_not_found=True)):
-        if info.type == pafs.FileType.File:
-            out.append((scheme + info.path, int(info.size or 0), int(info.mtime_ns or 0)))
-    return out
+        scheme, fs, base = "", pafs.LocalFileSystem(), folder
+    for info in fs.get_file_info(pafs.FileSelector(base, recursive=recursive, allow_not_found=True)):
+        changed = dt.datetime.fromtimestamp((info.mtime_ns or 0) // 1000 / 1e6, tz=dt.timezone.utc)
+        yield scheme + info.path, info.type == pafs.FileType.Directory, int(info.size or 0), changed
 
 
-def _after(f, offset) -> bool:
-    path, _, mtime = f
-    return mtime > offset["mtime_ns"] or (mtime == offset["mtime_ns"] and path not in offset["names"])
+class FolderPart(InputPartition):
+    """A folder whose files one task lists; ``deep`` includes those in folders below."""
 
+    def __init__(self, folder: str, deep: bool):
+        super().__init__(folder)
+        self.folder = folder
+        self.deep = deep
 
-def _row(f):
-    path, size, mtime = f
-    return (path, size, dt.datetime.fromtimestamp(mtime / 1e9, tz=dt.timezone.utc))
 
-
-class FolderListingReader(SimpleDataSourceStreamReader):
+class FolderListingReader(DataSourceStreamReader):
     def __init__(self, options):
         self.root = options["path"]
-        self.max_files = int(options.get("maxFilesPerTrigger", "0") or 0)
 
     def initialOffset(self):
-        return {"mtime_ns": -1, "names": []}
-
-    def read(self, start):
-        new = sorted((f for f in list_files(self.root) if _after(f, start)), key=lambda f: (f[2], f[0]))
-        if self.max_files > 0:
-            new = new[: self.max_files]
-        if not new:
-            return iter([]), start
-        end_time = new[-1][2]
-        names = [f[0] for f in new if f[2] == end_time]
-        if end_time == start["mtime_ns"]:
-            names = sorted(set(names) | set(start["names"]))
-        return iter([_row(f) for f in new]), {"mtime_ns": end_time, "names": names}
+        return {"listed_at": 0}
 
-    def readBetweenOffsets(self, start, end):
-        def upto_end(f):
-            return f[2] < end["mtime_ns"] or (f[2] == end["mtime_ns"] and f[0] in end["names"])
+    def latestOffset(self):
+        return {"listed_at": time.time_ns()}
 
-        files = [f for f in list_files(self.root) if _after(f, start) and upto_end(f)]
-        return iter([_row(f) for f in sorted(files, key=lambda f: (f[2], f[0]))])
+    def partitions(self, start, end):
+        below = [path for path, is_folder, _, _ in list_folder(self.root, recursive=False) if is_folder]
+        return [FolderPart(self.root, False), *(FolderPart(path, True) for path in below)]
 
-    def commit(self, end):
-        pass
+    def read(self, partition):
+        for path, is_folder, size, changed in list_folder(partition.folder, recursive=partition.deep):
+            if not is_folder:
+                yield path, size, changed
 
 
 class FolderListingSource(DataSource):
@@ -94,7 +78,7 @@ class FolderListingSource(DataSource):
     def schema(self):
         return SCHEMA
 
-    def simpleStreamReader(self, schema):
+    def streamReader(self, schema):
         return FolderListingReader(self.options)
 
 
