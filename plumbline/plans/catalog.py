@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumbline.plans import arrivals, exports, history, landed, report, runs, table_profile, zone
+from plumbline.plans import arrivals, exports, feeds, history, landed, report, runs, table_profile, zone
 from plumbline.streaming import arrivals as stream_arrivals
 from plumbline.streaming import counts as stream_counts
 from plumbline.streaming import reports as stream_reports
@@ -78,6 +78,8 @@ JOBS: dict[str, Job] = {
     "feed_freshness": runs.feed_freshness,
     "ragged_line_report": landed.ragged_line_report,
     "header_variants": landed.header_variants,
+    "profile_feeds": feeds.profile_feeds,
+    "column_class_drift": feeds.column_class_drift,
     "load_report_history": history.load_report_history,
     "report_numeric_history": history.report_numeric_history,
     "report_outlier_history": history.report_outlier_history,
