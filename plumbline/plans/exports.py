@@ -123,8 +123,8 @@ def export_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
     A version's load day is the UTC date of its listing's modification time.
     E-mails compare after trimming and lower-casing, countries after trimming
     and upper-casing; NULLs do not count as values.  One grouping by
-    (customer_id, day), combined on the map side, so a customer present in
-    every export costs no more than any other.
+    (customer_id, day), combined on the map side; a group's sets hold at most
+    one value for each export of the day.
 
     Columns: customer_id, day, versions, emails, countries, credit_limits
     (distinct values of each), and conflicting fields as text.
@@ -139,13 +139,10 @@ def export_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
         "source_version",
         F.lower(F.trim("email")).alias("email"),
         F.upper(F.trim("country")).alias("country"),
-        "credit_limit",
+        (F.col("credit_limit") + F.lit(0.0)).alias("credit_limit"),  # -0.0 becomes 0.0
     )
     per_day = keyed.groupBy("customer_id", "day").agg(
-        F.count_distinct("source_version").cast("long").alias("versions"),
-        F.count_distinct("email").cast("long").alias("emails"),
-        F.count_distinct("country").cast("long").alias("countries"),
-        F.count_distinct("credit_limit").cast("long").alias("credit_limits"),
+        *[F.size(F.collect_set(c)).cast("long").alias(n) for c, n in (("source_version", "versions"), ("email", "emails"), ("country", "countries"), ("credit_limit", "credit_limits"))]
     )
     fields = F.concat_ws(
         ",",

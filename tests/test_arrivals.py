@@ -4,8 +4,9 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
-from plumbline.plans.arrivals import admission, explode_records, handle_notifications, object_state_updates
+from plumbline.plans.arrivals import admission, event_time, explode_records, handle_notifications, object_state_updates, unique_records
 
 UTC = dt.timezone.utc
 
@@ -93,3 +94,20 @@ def test_greatest_sequencer_wins_whatever_the_order(spark):
     df = spark.createDataFrame([(f"m{i}", b) for i, b in enumerate(bodies)], "message_id string, body string")
     (r,) = object_state_updates(df).collect()
     assert r["last_event"] == "ObjectRemoved:Delete"
+
+
+def test_a_later_delivery_completes_a_broken_first_one(spark):
+    # Made up: the first delivery's body is cut short.
+    body = json.dumps({"Records": [record("inbox", "a.csv"), record("inbox", "b.csv")]})
+    t = [dt.datetime(2026, 5, 1, h, tzinfo=UTC) for h in (10, 11, 12)]
+    rows = [("m", t[0], 1, body[:40]), ("m", t[1], 2, body), ("m", t[2], 3, body)]
+    found = unique_records(spark.createDataFrame(rows, "message_id string, received_at timestamp, attempt int, body string"))
+    got = found.select("record_index", "key", F.unix_seconds("first_received").alias("at")).orderBy("record_index").collect()
+    assert [tuple(r) for r in got] == [(0, "a.csv", int(t[0].timestamp())), (1, "b.csv", int(t[0].timestamp()))]
+
+
+def test_event_times_with_any_fraction(spark):
+    texts = ["2026-05-01T10:00:00Z", "2026-05-01T10:00:00.5Z", "2026-05-01T10:00:00.123456Z", "2026-05-01T12:00:00.123456789+02:00", "2026-05-01", "soon", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(F.unix_micros(event_time(F.col("t"))).alias("m")).collect()
+    base = int(dt.datetime(2026, 5, 1, 10, tzinfo=UTC).timestamp()) * 10**6
+    assert [r["m"] for r in rows] == [base, base + 500000, base + 123456, base + 123456, None, None, None]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plumbline.functions.numbers import percent_of
-from plumbline.functions.text import utc_date, value_text
+from plumbline.functions.text import utc_date, utc_iso, value_text
 
 
 def expected_percent(part, whole):
@@ -46,3 +46,22 @@ def test_timestamp_text_and_day_are_utc_whatever_the_session_zone(spark):
             assert {r["d"] for r in rows} == {dt.date(2024, 1, 2)}, zone
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_utc_text_at_a_clock_change(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    at = dt.datetime(2026, 3, 8, 2, 30, 0, 120000, tzinfo=dt.timezone.utc)
+    try:
+        for name in ("America/New_York", "UTC", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            df = spark.createDataFrame([(at,)], "t timestamp")
+            row = df.select(value_text(F.col("t"), T.TimestampType()).alias("text"), utc_iso(F.col("t")).alias("iso")).first()
+            assert (row["text"], row["iso"]) == ("2026-03-08 02:30:00.12", "2026-03-08T02:30:00.120000Z")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_percentages_of_very_large_counts(spark):
+    whole = 8 * 10**14
+    row = spark.createDataFrame([(whole // 16, whole), (whole // 16 + 1, whole)], "part long, whole long").select(percent_of(F.col("part"), F.col("whole")).alias("p")).collect()
+    assert [r["p"] for r in row] == [6.2, 6.3]
