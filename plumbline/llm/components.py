@@ -20,7 +20,7 @@ def components(edges: DataFrame) -> DataFrame:
     smaller, until each component is a star; that takes few rounds even for long chains.
     Each round is stored, so a lost executor repeats one round at most.
     """
-    edges, before = edges.select("a", "b").where("a != b"), None
+    edges, before = pin(edges.select("a", "b").where("a != b")), None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = _lowest(both).withColumn("low", F.least("a", "low"))
