@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.llm.components import components
-from plumbline.llm.words import SPACED_FOLDED, hash_words, mix, pack, slices, unpack, windows
+from plumbline.llm.words import SPACED_FOLDED, by_part, hash_words, mix, pack, slices, unpack, windows
 from plumbline.session import pin
 
 #: Text bytes in which frequent n-grams are looked for, and how often they occur there.
@@ -94,7 +94,7 @@ def shared_documents(docs: DataFrame, n: int, percent: int) -> DataFrame:
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = 4 * partitions
     cuts = np.array([(i << 64) // buckets for i in range(1, buckets)], np.uint64)
-    part = np.uint64(min((1 << 64) - 1, (2 * (100 - percent) << 64) // 100))
+    limit = np.uint64(min((1 << 64) - 1, (2 * (100 - percent) << 64) // 100))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,7 +103,7 @@ def shared_documents(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 ids = rows.column("doc").to_numpy()
                 sent, counted = [], []
                 for grams in sets:
-                    inside = int(np.searchsorted(grams, part))
+                    inside = int(np.searchsorted(grams, limit))
                     sent.append(grams if len(grams) * percent < SMALL * 100 else grams[:inside])
                     counted.append(len(grams) if len(grams) < SMALL else inside)
                 sizes = np.array([len(x) for x in sent])
@@ -116,38 +116,47 @@ def shared_documents(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 needed = np.array([c - (len(g) - -(-len(g) * percent // 100)) for c, g in zip(counted, sets)])
                 found = np.bincount(row[counts & ~single], minlength=len(sets))
                 used = np.array([len(g) > 0 for g in sets])
-                yield _batch(ids[used] % buckets, ids[used], (found - needed)[used], None, None)
+                part, docs, shared = by_part(ids[used], (found - needed)[used], buckets)
+                yield _batch(part, part, docs, shared)
                 owner = np.where(single & counts, ids[row], -1)[first]
                 twice = ~single[first]
                 grams = grams[first]
                 at = np.searchsorted(grams, cuts)
                 owner[twice] = -2
-                yield _batch(np.arange(buckets), None, None, [pack(g) for g in np.split(grams, at)], [pack(o) for o in np.split(owner, at)])
+                yield _batch(np.arange(buckets), [None] * buckets, np.split(owner, at), np.split(grams, at))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for batch in batches:
-            yield batch.filter(batch.column("doc").is_valid()).select(["doc", "shared"])
-            packed = batch.filter(batch.column("doc").is_null())
-            grams += [unpack(x.as_buffer()) for x in packed.column("grams")]
+            yield batch.filter(batch.column("part").is_valid()).select(["part", "docs", "content"])
+            packed = batch.filter(batch.column("part").is_null())
+            grams += [unpack(x.as_buffer()) for x in packed.column("content")]
             owners += [unpack(x.as_buffer()).view(np.int64) for x in packed.column("docs")]
         grams, owners = np.concatenate(grams), np.concatenate(owners)
         order = np.argsort(grams)
         grams, owners = grams[order], owners[order]
         same = grams[1:] == grams[:-1]
         shared = (np.r_[False, same] | np.r_[same, False])[: len(grams)] & (owners >= 0)
-        found, times = np.unique_counts(owners[shared])
-        yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(times, pa.int64())], ["doc", "shared"])
+        part, docs, times = by_part(*np.unique_counts(owners[shared]), buckets)
+        yield _batch(part, part, docs, times).select(["part", "docs", "content"])
 
-    packed = docs.mapInArrow(send, "bucket int, doc long, shared long, grams binary, docs binary")
-    counted = packed.repartition(partitions, "bucket").mapInArrow(count, "doc long, shared long")
-    return counted.groupBy("doc").agg(F.sum("shared").alias("shared")).where("shared >= 0").select("doc")
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        docs, shared = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for batch in batches:
+            docs += [unpack(x.as_buffer()).view(np.int64) for x in batch.column("docs")]
+            shared += [unpack(x.as_buffer()).view(np.int64) for x in batch.column("content")]
+        found, row = np.unique_inverse(np.concatenate(docs))
+        sums = np.zeros(len(found), np.int64)
+        np.add.at(sums, row, np.concatenate(shared))
+        yield pa.RecordBatch.from_arrays([pa.array(found[sums >= 0], pa.int64())], ["doc"])
+
+    packed = docs.mapInArrow(send, "bucket int, part int, docs binary, content binary")
+    counted = packed.repartition(partitions, "bucket").mapInArrow(count, "part int, docs binary, content binary")
+    return counted.repartition(partitions, "part").mapInArrow(total, "doc long")
 
 
-def _batch(bucket, doc, shared, grams, docs) -> pa.RecordBatch:
-    kinds = (pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
-    columns = [pa.nulls(len(bucket), t) if c is None else pa.array(c, t) for c, t in zip((bucket, doc, shared, grams, docs), kinds)]
-    return pa.RecordBatch.from_arrays(columns, ["bucket", "doc", "shared", "grams", "docs"])
+def _batch(bucket, part, docs: list[np.ndarray], content: list[np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(bucket, pa.int32()), pa.array(part, pa.int32()), pa.array(map(pack, docs), pa.binary()), pa.array(map(pack, content), pa.binary())], ["bucket", "part", "docs", "content"])
 
 
 class Forest:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.llm.words import SPACED, hash_words, pack, slices, unpack, windows
+from plumbline.llm.words import SPACED, by_part, hash_words, pack, slices, unpack, windows
 
 #: Text bytes whose windows are compared where they are read, before anything is sent.
 LOCAL_BYTES = 16 << 20
@@ -36,13 +36,8 @@ def _batch(bucket, part, docs: list[np.ndarray], hashes: list[np.ndarray]) -> pa
 
 def _repeats(docs: np.ndarray, hashes: np.ndarray, parts: int) -> pa.RecordBatch:
     """Repeated windows and their documents, packed for each part of the documents."""
-    part = docs % parts
-    order = np.argsort(part, kind="stable")
-    part, docs, hashes = part[order], docs[order], hashes[order]
-    begins = np.flatnonzero(np.r_[True, part[1:] != part[:-1]][: len(part)])
-    if not len(begins):
-        return _batch([], [], [], [])
-    return _batch(part[begins], part[begins], np.split(docs, begins[1:]), np.split(hashes, begins[1:]))
+    part, docs, hashes = by_part(docs, hashes, parts)
+    return _batch(part, part, docs, hashes)
 
 
 def _claims(size: int, buckets: int, parts: int):

@@ -158,3 +158,14 @@ def pack(values: np.ndarray) -> bytes:
 def unpack(packed: bytes) -> np.ndarray:
     """The values that ``pack`` packed, as unsigned numbers."""
     return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1)[::-1].T).view("<u8").ravel()
+
+
+def by_part(docs: np.ndarray, values: np.ndarray, parts: int) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    """Values and their documents, split by the documents' number modulo ``parts``; empty parts are left out."""
+    part = docs % parts
+    order = np.argsort(part, kind="stable")
+    part, docs, values = part[order], docs[order], values[order]
+    begins = np.flatnonzero(np.r_[True, part[1:] != part[:-1]][: len(part)])
+    if not len(begins):
+        return part, [], []
+    return part[begins], np.split(docs, begins[1:]), np.split(values, begins[1:])
