@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 RANGE_BYTES = 8 << 20
 GAP_BYTES = 64 << 10
 #: Bytes of one archive that a reading task takes at a time.
-SPAN_BYTES = 64 << 20
+SPAN_BYTES = 16 << 20
 
 INDEX = "file string, offset long, length long, url string, digest string, page_id string, record_type string"
 RECORD = "page_id string, url string, record_type string, refers_to string, payload_bytes long, payload_digest string, payload binary"
@@ -163,5 +163,8 @@ def read_records(index: DataFrame, folder: str, payloads: bool = True) -> DataFr
                     rows.append(row if payloads else row | {"payload": None})
                 yield pa.RecordBatch.from_arrays([pa.array([r[n] for r in rows], t) for n, t in zip(RECORD_NAMES, RECORD_TYPES)], RECORD_NAMES)
 
-    spans = index.select("file", "offset", "length").repartition("file", F.floor(F.col("offset") / SPAN_BYTES))
+    # The index is small next to the archives, so the number of tasks follows the bytes to read.
+    size = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(int(index.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // SPAN_BYTES)
+    spans = index.select("file", "offset", "length").repartition(tasks, "file", F.floor(F.col("offset") / SPAN_BYTES))
     return spans.sortWithinPartitions("file", "offset").mapInArrow(read, RECORD)
