@@ -118,21 +118,24 @@ def admission_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def listed_lengths(records: DataFrame, listed: DataFrame) -> DataFrame:
-    """Attach ``length``: the size of the version named by the record, else of the
-    newest listed version of its bucket and key, else NULL."""
+    """Attach ``length`` and ``listed_version``: those of the version named by the record, else of
+    the newest listed version of its bucket and key, else NULL."""
     by_version = listed.select(
         F.col("version_id").alias("_vid"), F.col("size").alias("_size_by_version")
     )
     newest = listed.groupBy("bucket", F.col("object_key").alias("key")).agg(
-        F.max_by("size", F.struct("last_modified", "version_id")).alias("_size_newest")
+        F.max_by(F.struct("size", "version_id"), F.struct("last_modified", "version_id")).alias("_newest")
     )
     joined = records.join(by_version, records["version_id"] == by_version["_vid"], "left").join(
         newest, ["bucket", "key"], "left"
     )
-    return joined.withColumn(
-        "length",
-        F.when(F.col("_vid").isNotNull(), F.col("_size_by_version")).otherwise(F.col("_size_newest")),
-    ).drop("_vid", "_size_by_version", "_size_newest")
+    named = F.col("_vid").isNotNull()
+    return joined.withColumns(
+        {
+            "length": F.when(named, F.col("_size_by_version")).otherwise(F.col("_newest.size")),
+            "listed_version": F.when(named, F.col("_vid")).otherwise(F.col("_newest.version_id")),
+        }
+    ).drop("_vid", "_size_by_version", "_newest")
 
 
 def handle_notifications(events: DataFrame, listed: DataFrame) -> DataFrame:
