@@ -39,8 +39,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the token ids of every document and the text that they decode to."""
-    return piece_bpe.encode_documents(docs, piece_model())
+    """Add the token ids of every document; ``text`` becomes what they decode to, the text that a model sees."""
+    return piece_bpe.encode_documents(docs, piece_model()).drop("text").withColumnRenamed("decoded", "text")
 
 
 STAGES = [

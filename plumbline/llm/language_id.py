@@ -28,7 +28,7 @@ SAMPLE_WORDS = 20_000
 WORD_BYTES = 24
 HIDDEN = 16
 #: Words a worker remembers before it starts anew; bounds its memory, not the result.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 UNKNOWN = "und"
 
 _LETTERS = re.compile(r"[^\W\d_]+")

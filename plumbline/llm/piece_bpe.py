@@ -16,6 +16,7 @@ from __future__ import annotations
 import functools
 import re
 from array import array
+from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
@@ -23,12 +24,13 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plumbline.llm.words import slices
 
 SPACE = "▁"
 #: Entries after which a worker forgets remembered parts and pairs; bounds its memory, not the result.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 #: Longer parts are encoded without being remembered.
 LONGEST_REMEMBERED = 40
 
@@ -187,15 +189,18 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     """All columns of ``docs`` with ``n_tokens``, ``token_ids`` and the ``decoded`` text.
 
     Columns of these names are replaced.  NULL and empty texts have the begin and end
-    ids only and decode to an empty text.  Works on whole texts of any length.
+    ids only and decode to an empty text.  Works on whole texts of any length; a few
+    megabytes of text are held at a time.
     """
-    @F.arrow_udf("struct<n_tokens: long, token_ids: binary, decoded: string>")
-    def both(texts: pa.Array) -> pa.Array:
-        own, parts = encoder(model), []
-        for piece in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
-            ids = [own.encode(t or "") for t in piece.column(0).to_pylist()]
-            parts.append(pa.StructArray.from_arrays([pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()), pa.array(map(own.decode, ids), pa.string())], ["n_tokens", "token_ids", "decoded"]))
-        return pa.concat_arrays(parts)
-
-    out = docs.withColumn("encoded", both("text"))
-    return out.select(*[F.col(c) for c in docs.columns if c not in ("n_tokens", "token_ids", "decoded")], "encoded.*")
+    kept = [c for c in docs.columns if c not in ("n_tokens", "token_ids", "decoded")]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = encoder(model)
+        for batch in batches:
+            for rows in slices(batch, "text"):
+                ids = [own.encode(t or "") for t in rows.column("text").to_pylist()]
+                new = [pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()), pa.array(map(own.decode, ids), pa.string())]
+                yield pa.RecordBatch.from_arrays([*rows.columns, *new], [*kept, "n_tokens", "token_ids", "decoded"])
+
+    schema = T.StructType([*docs.select(*kept).schema.fields, T.StructField("n_tokens", T.LongType()), T.StructField("token_ids", T.BinaryType()), T.StructField("decoded", T.StringType())])
+    return docs.select(*kept).mapInArrow(encode, schema)
