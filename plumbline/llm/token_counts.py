@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.llm.piece_bpe import token_ids
+from plumbline.session import pin
 
 #: Lengths whose sums are run through in one task.
 BLOCK = 4096
@@ -33,6 +34,7 @@ def context_limits(histogram: DataFrame) -> DataFrame:
     smallest limit with ``share_within >= q`` is the q quantile.  An empty histogram
     gives no rows.
     """
+    histogram = pin(histogram)  # read twice below; the texts must be encoded once
     tokens = F.col("n_tokens") * F.col("documents")
     blocked = histogram.withColumn("block", F.floor(F.col("n_tokens") / BLOCK))
     # One row per BLOCK lengths: sums of all blocks up to and with each one, and over all.
