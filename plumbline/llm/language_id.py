@@ -224,7 +224,8 @@ def language(text: Column, net: Network) -> Column:
                 scores.append(min(1.0, float(sums[:-1].max() / sums[-1])) if known else 0.0)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
-    return predict(text)
+    # Otherwise Spark may read the texts once for a filter on the result and once more for the result.
+    return predict.asNondeterministic()(text)
 
 
 def identify(docs: DataFrame, labelled: DataFrame) -> DataFrame:
