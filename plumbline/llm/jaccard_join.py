@@ -9,8 +9,9 @@ The join narrows down in steps, none of which loses a link:
 3. Sharing that much means sharing one of the rarest n-grams of both.  Documents with such an
    n-gram in common meet in a tile, ordered by set size, where each looks at partners within
    the allowed size band only.  Hashed bitmaps bound how much two sets can share.
-4. Documents that may link, directly or through others, meet in tiles once more,
-   and their sorted arrays are intersected.
+4. Sets that may link, directly or through others, meet in tiles once more, where every
+   link is found and counted.  Each pair meets in one tile only, so the counts add up, and
+   no row is made per pair.
 
 N-grams are 64-bit hashes.  Frequent ones, such as licence lines, are noted in a bitmap of
 fixed size and come last in the order of rarity; the order decides the amount of work, never the
@@ -38,7 +39,7 @@ FREQUENT = 4
 FREQUENT_BITS = 22
 #: N-grams in one half of a tile; larger groups are compared in several tiles.
 TILE_GRAMS = 1 << 20
-#: Documents in one half of a tile that has bitmaps only.
+#: Documents in one half of a tile.
 TILE_DOCS = 4096
 #: Smaller sets are counted whole when documents with n-grams of their own are sorted out.
 SMALL = 200
@@ -190,20 +191,15 @@ def _fold(mark: np.ndarray, size: int) -> np.ndarray:
     return mark
 
 
-def tile_links(sizes: list[int], marks: list[np.ndarray], halves: list[int], percent: int, sets: list[np.ndarray] | None = None) -> list[tuple[int, int]]:
-    """Links that join all sets of a tile that share ``percent``, or without ``sets``, all that may.
+def near_pairs(sizes: np.ndarray, marks: list[np.ndarray], halves: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Sets of a tile, each with those of its size or larger that may share ``percent`` by size and bitmap.
 
-    Of a tile with two halves, only pairs across are looked at.  Pairs that are joined already,
-    through others, are not compared again.
+    Of a tile with two halves, only pairs across are looked at.
     """
-    order = sorted(range(len(sizes)), key=lambda i: sizes[i])
-    size, half = np.array([sizes[i] for i in order]), np.array([halves[i] for i in order])
-    marks = [marks[i] for i in order]
-    forest, across, groups = Forest(len(order)), half.min() != half.max(), len(order)
-    links, near, begin, width = [], None, 0, 0
+    order = np.argsort(sizes, kind="stable")
+    size, half, marks = sizes[order], halves[order], [marks[i] for i in order]
+    across, near, begin, width = half.min() != half.max(), None, 0, 0
     for i in range(len(order) - 1):
-        if groups == 1:
-            break
         end = int(np.searchsorted(size, size[i] * 100 // percent, "right"))
         if end <= i + 1:
             continue
@@ -216,17 +212,74 @@ def tile_links(sizes: list[int], marks: list[np.ndarray], halves: list[int], per
         possible = 100 * most >= percent * (size[i] + n - most)
         if across:
             possible &= half[i + 1 : end] != half[i]
-        for j in (np.flatnonzero(possible) + i + 1).tolist():
-            if forest.top(i) != forest.top(j) and (sets is None or _share(sets[order[i]], sets[order[j]], percent)):
+        if possible.any():
+            yield int(order[i]), order[i + 1 : end][possible]
+
+
+def joining_pairs(sizes: np.ndarray, marks: list[np.ndarray], halves: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Enough of a tile's near pairs to join all sets that near pairs join."""
+    forest, pairs = Forest(len(sizes)), []
+    for i, others in near_pairs(sizes, marks, halves, percent):
+        for j in others.tolist():
+            if forest.top(i) != forest.top(j):
                 forest.join(i, j)
-                groups -= 1
-                links.append((order[i], order[j]))
-    return links
+                pairs.append((i, j))
+        if len(pairs) == len(sizes) - 1:
+            break
+    return pairs
+
 
+class Overlaps:
+    """How many n-grams a set shares with each set of a tile.
 
-def _share(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    shared = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
-    return 100 * shared >= percent * (len(a) + len(b) - shared)
+    An n-gram lists the sets that have it or, if most have it, those that lack it.  Near
+    copies differ in few n-grams, so their lists stay short however many they are.
+    """
+
+    def __init__(self, sets: list[np.ndarray]):
+        total = len(sets)
+        row = np.repeat(np.arange(total), [len(x) for x in sets])
+        gram = np.unique_inverse(np.concatenate(sets)).inverse_indices
+        held = np.bincount(gram)
+        common = np.flatnonzero(2 * held > total)
+        usual = 2 * held[gram] > total
+        lacks = np.ones((len(common), total), bool)
+        lacks[np.searchsorted(common, gram[usual]), row[usual]] = False
+        self.common, self.lacking = len(common), lacks.sum(0)
+        which, lacking = np.nonzero(lacks)
+        listed = ~usual & (held[gram] > 1)
+        gram, row = np.r_[gram[listed], common[which]], np.r_[row[listed], lacking]
+        order = np.argsort(gram, kind="stable")
+        gram, self.rows = gram[order], row[order]
+        self.starts = np.searchsorted(gram, np.arange(len(held) + 1))
+        order = np.argsort(self.rows, kind="stable")
+        self.own = np.split(gram[order], np.searchsorted(self.rows[order], np.arange(1, total)))
+
+    def shared(self, i: int) -> np.ndarray:
+        begin, end = self.starts[self.own[i]], self.starts[self.own[i] + 1]
+        sizes = end - begin
+        at = np.arange(sizes.sum()) + np.repeat(begin - np.cumsum(sizes) + sizes, sizes)
+        return self.common - self.lacking[i] - self.lacking + np.bincount(self.rows[at], minlength=len(self.own))
+
+
+def count_links(sizes: np.ndarray, halves: np.ndarray, percent: int, sets: list[np.ndarray], copies: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int]]]:
+    """How many documents each set of a tile links to, and enough of the links to join all linked sets.
+
+    A set stands for as many documents as it has ``copies``.
+    """
+    found, group, joining, overlaps = np.zeros(len(sets), np.int64), np.arange(len(sets)), [], None
+    for i, others in near_pairs(sizes, [signature(x) for x in sets], halves, percent):
+        overlaps = overlaps or Overlaps(sets)
+        shared = overlaps.shared(i)[others]
+        linked = others[100 * shared >= percent * (sizes[i] + sizes[others] - shared)]
+        found[i] += copies[linked].sum()
+        found[linked] += copies[i]
+        groups, first = np.unique(group[linked], return_index=True)
+        new = groups != group[i]
+        if new.any():
+            joining += [(i, j) for j in linked[first[new]].tolist()]
+            group[np.isin(group, groups)] = group[i]
+    return found, joining
 
 
 def _tiles(rows: DataFrame, group: str, parts: DataFrame) -> DataFrame:
@@ -237,20 +290,31 @@ def _tiles(rows: DataFrame, group: str, parts: DataFrame) -> DataFrame:
 
 
 def _compare(tiles: DataFrame, group: str, percent: int, exact: bool) -> DataFrame:
-    """``a, b``: the links found in each tile; ``content`` has the sets, or else their bitmaps."""
+    """``a, b``: pairs that join the sets of each tile; ``content`` has the sets, or else their bitmaps.
+
+    If ``exact``, the pairs are links, and rows without ``b`` tell the ``n_links`` of ``a`` in one tile.
+    """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(c if pa.types.is_binary(c.type) else c.to_pylist() for c in batch.columns)))
-        for _, tile in groupby(rows, key=lambda r: r[:3]):
-            _, _, _, halves, ids, sizes, content = zip(*tile)
-            if len(ids) == 1:
+        for (_, i, j), tile in groupby(rows, key=lambda r: r[:3]):
+            _, _, _, halves, ids, sizes, content, *copies = zip(*tile)
+            if len(ids) == 1 or i != j and len(set(halves)) == 1:
                 continue
+            ids, sizes, halves = np.array(ids), np.array(sizes, np.int64), np.array(halves)
             content = [np.frombuffer(c.as_buffer(), np.uint64) for c in content]
-            links = tile_links(sizes, [signature(c) for c in content] if exact else content, halves, percent, content if exact else None)
-            if links:
-                yield pa.RecordBatch.from_arrays([pa.array([ids[i] for i, _ in links], pa.int64()), pa.array([ids[j] for _, j in links], pa.int64())], ["a", "b"])
+            if exact:
+                found, pairs = count_links(sizes, halves, percent, content, np.array(copies[0]))
+                some = np.flatnonzero(found)
+                yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.nulls(len(some), pa.int64()), pa.array(found[some])], ["a", "b", "n_links"])
+            else:
+                pairs = joining_pairs(sizes, content, halves, percent)
+            if pairs:
+                a, b = ids[np.array(pairs).T]
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.nulls(len(a), pa.int64())][: 2 + exact], ["a", "b", "n_links"][: 2 + exact])
 
     keys = [group, "i", "j"]
-    return tiles.select(*keys, "half", "doc", "n", "content").repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long")
+    columns = [*keys, "half", "doc", "n", "content", *["copies"][:exact]]
+    return tiles.select(columns).repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long" + ", n_links long" * exact)
 
 
 def possible_links(sets: DataFrame, frequent: bytes, percent: int) -> DataFrame:
@@ -272,17 +336,20 @@ def possible_links(sets: DataFrame, frequent: bytes, percent: int) -> DataFrame:
 
 
 def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every document.
+    """``doc_id, n_shingles, component_id, n_links`` for every document.
 
     Texts are compared by their distinct runs of ``n`` words, A-Z as a-z; a shorter text
     is one run.  ``component_id`` is the smallest id that links lead to, the document's own
-    if it has none.  NULL texts and texts without words have no runs and no links.  Documents
-    without an id have no component.  Ids must be whole numbers, 0 or more; rows that repeat an
-    id are taken together.  Other columns are not read.
+    if it has none; ``n_links`` counts the documents that it links to directly.  NULL texts and
+    texts without words have no runs and no links.  Documents without an id have no component
+    and no links.  Ids must be whole numbers, 0 or more; rows that repeat an id are documents
+    of their own.  Other columns are not read.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc"), "text")
     frequent = frequent_grams(docs, n)
-    shared = shared_documents(texts.where("doc is not null and text is not null"), n, percent).withColumn("may_link", F.lit(True))
+    repeated = texts.where("doc is not null").groupBy("doc").count().where("count > 1").select("doc")
+    shared = shared_documents(texts.where("doc is not null and text is not null"), n, percent)
+    shared = shared.unionByName(repeated).distinct().withColumn("may_link", F.lit(True))
 
     @F.arrow_udf("struct<n: int, same: binary, grams: binary>")
     def measure(texts: pa.Array, may_link: pa.Array) -> pa.Array:
@@ -296,19 +363,23 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(sizes, pa.int32()), pa.array(same, pa.binary()), pa.array(grams, pa.binary())], ["n", "same", "grams"])
 
     sets = pin(texts.join(shared, "doc", "left").select("doc", measure("text", "may_link").alias("set")).select("doc", "set.*"))
-    distinct = pin(sets.where("same is not null").groupBy("same").agg(F.min("doc").alias("doc"), F.any_value("n").alias("n"), F.any_value("grams").alias("grams")))
+    one = sets.where("n > 0 and same is not null").groupBy("same").agg(F.min("doc").alias("first"), F.count("*").alias("copies"), F.any_value("n").alias("n"), F.any_value("grams").alias("grams"))
+    distinct = pin(one.withColumn("doc", F.xxhash64("same")))
 
     met = components(possible_links(distinct, frequent, percent))
     heads = met.select(F.col("component").alias("doc"), F.col("component").alias("family")).distinct()
-    members = met.select(F.col("node").alias("doc"), F.col("component").alias("family")).unionByName(heads).join(distinct.select("doc", "n", F.col("grams").alias("content")), "doc")
-    parts = members.groupBy("family").agg(F.ceil(F.sum("n") / TILE_GRAMS).cast("int").alias("parts"))
-    links = _compare(_tiles(members, "family", parts), "family", percent, exact=True)
-    copies = sets.select("same", F.col("doc").alias("a")).join(distinct.select("same", F.col("doc").alias("b")), "same").where("a != b").select("a", "b")
-    found = components(links.unionByName(copies))
+    members = met.select(F.col("node").alias("doc"), F.col("component").alias("family")).unionByName(heads).join(distinct.select("doc", "n", "copies", F.col("grams").alias("content")), "doc")
+    parts = members.groupBy("family").agg(F.ceil(F.greatest(F.sum("n") / TILE_GRAMS, F.count("*") / TILE_DOCS)).cast("int").alias("parts"))
+    links = pin(_compare(_tiles(members, "family", parts), "family", percent, exact=True))
+    found = components(links.where("b is not null"))
+    counts = links.where("b is null").groupBy(F.col("a").alias("doc")).agg(F.sum("n_links").alias("others"))
+    grouped = distinct.select("same", "doc", "first", "copies").join(found.withColumnRenamed("node", "doc"), "doc", "left").join(counts, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+    lowest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
+    told = grouped.join(lowest, "component").select("same", "component_id", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    linked = sets.where("n > 0 and same is not null").join(told, "same").select("doc", "n", "component_id", "n_links")
+    alone = sets.where("n = 0 or same is null").select("doc", "n", F.col("doc").alias("component_id"), F.lit(0).cast("long").alias("n_links"))
     own_id = docs.schema["doc_id"].dataType
-    return sets.join(found, F.col("doc") == F.col("node"), "left").select(
-        F.col("doc").cast(own_id).alias("doc_id"), F.col("n").cast("long").alias("n_shingles"), F.coalesce("component", "doc").cast(own_id).alias("component_id")
-    )
+    return linked.unionByName(alone).select(F.col("doc").cast(own_id).alias("doc_id"), F.col("n").cast("long").alias("n_shingles"), F.col("component_id").cast(own_id).alias("component_id"), "n_links")
 
 
 def drop_near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:

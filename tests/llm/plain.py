@@ -40,12 +40,12 @@ def without_repeats(texts, size):
 
 
 def near_copies(texts, n, percent):
-    """doc_id -> (number of shingles, component)."""
+    """doc_id -> (number of shingles, component, number of links)."""
     sets = {}
     for i, t in texts.items():
         words = WORDS.findall(lower(t))
         sets[i] = set(runs(words, n)) if len(words) >= n else {tuple(words)} if words else set()
-    above = {i: i for i in sets}
+    above, links = {i: i for i in sets}, dict.fromkeys(sets, 0)
 
     def top(i):
         return i if above[i] == i else top(above[i])
@@ -55,7 +55,9 @@ def near_copies(texts, n, percent):
             if i < j and a and b and 100 * len(a & b) >= percent * len(a | b):
                 x, y = sorted((top(i), top(j)))
                 above[y] = x
-    return {i: (len(s), top(i)) for i, s in sets.items()}
+                links[i] += 1
+                links[j] += 1
+    return {i: (len(s), top(i), links[i]) for i, s in sets.items()}
 
 
 def benchmark_hits(texts, items, size):

@@ -61,14 +61,22 @@ def test_repeated_passages(documents, texts):
 @pytest.mark.parametrize("n, percent", [(3, 90), (5, 80), (2, 50)])
 def test_near_copies(documents, texts, n, percent):
     found = by_id(jaccard_join.near_copies(documents, n, percent))
-    assert {i: (r["n_shingles"], r["component_id"]) for i, r in found.items()} == plain.near_copies(texts, n, percent)
+    assert {i: (r["n_shingles"], r["component_id"], r["n_links"]) for i, r in found.items()} == plain.near_copies(texts, n, percent)
 
 
 def test_near_copies_in_many_tiles(documents, texts, monkeypatch):
     monkeypatch.setattr(jaccard_join, "TILE_GRAMS", 300)
     monkeypatch.setattr(jaccard_join, "TILE_DOCS", 3)
     found = by_id(jaccard_join.near_copies(documents, 3, 90))
-    assert {i: (r["n_shingles"], r["component_id"]) for i, r in found.items()} == plain.near_copies(texts, 3, 90)
+    assert {i: (r["n_shingles"], r["component_id"], r["n_links"]) for i, r in found.items()} == plain.near_copies(texts, 3, 90)
+
+
+def test_every_link_counts(spark):
+    words = [f"w{i}" for i in range(60)]
+    near = [" ".join([*words, end]) for end in ("a", "b", "c", "c")]
+    rows = [*enumerate(near, 1), (5, "something else"), (5, near[0]), (None, near[0])]
+    found = jaccard_join.near_copies(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"] or 0, r["n_links"]) for r in found) == [(0, 0, 0), (1, 1, 4), (2, 1, 4), (3, 1, 4), (4, 1, 4), (5, 1, 4), (5, 5, 0)]
 
 
 def test_components_of_a_long_chain(spark):

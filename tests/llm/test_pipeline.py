@@ -18,7 +18,7 @@ def test_each_stage_drops_what_it_finds(spark, documents, texts, folder):
     everything = set(texts)
     assert ids("language ID") == everything - {0, 1, 2, 6}
     assert ids("exact dedup") == {i for i, (keep, _) in plain.exact_copies(texts).items() if keep == i}
-    assert ids("n-gram Jaccard join") == {i for i, (_, first) in plain.near_copies(texts, 5, 80).items() if first == i}
+    assert ids("n-gram Jaccard join") == {i for i, (_, first, _) in plain.near_copies(texts, 5, 80).items() if first == i}
     hits = plain.benchmark_hits(texts, [(1, " ".join(texts[12].split()[3:40]))], 13)
     assert ids("benchmark decontamination") == {i for i, (n, hit, _) in hits.items() if not hit or 20 * hit < n}
     assert ids("SentencePiece encoding and decoding") == everything
