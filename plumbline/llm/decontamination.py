@@ -177,6 +177,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, size: int = 13, share:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, size: int = 13, share: int = 20) -> DataFrame:
-    """The documents that are not contaminated, in their own columns."""
-    gone = find_contamination(docs, items, size, share).where("contaminated").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """The documents that are not contaminated, in their own columns; each row is judged by its own text."""
+    row = F.xxhash64("doc_id", "text")
+    gone = find_contamination(docs.select(row.alias("doc_id"), "text"), items, size, share).where("contaminated").select(F.col("doc_id").alias("gone row"))
+    return docs.join(gone, row == F.col("gone row"), "left_anti")

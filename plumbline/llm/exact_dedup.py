@@ -194,6 +194,13 @@ def find_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The documents without exact copies, in their own columns."""
-    gone = find_copies(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """The documents without exact copies, in their own columns.
+
+    Each row is judged by its id and text.  Of copies that all lack an id, the longest stays.
+    """
+    gone = pin(find_copies(docs).where(~F.col("kept")).select(F.col("doc_id").alias("gone id"), F.col("digest").alias("gone digest")).distinct())
+    own = F.unhex(digest(F.col("text")))
+    left = docs.join(gone, F.col("doc_id").eqNullSafe(F.col("gone id")) & (own == F.col("gone digest")), "left_anti")
+    longest = F.max_by(F.struct(*docs.columns), F.struct(F.char_length("text"), "text")).alias("longest row")
+    unnamed = left.where("doc_id is null").groupBy(own.alias("own digest")).agg(longest).select("longest row.*")
+    return left.where("doc_id is not null").unionByName(unnamed)

@@ -345,7 +345,12 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     and no links.  Ids must be whole numbers, 0 or more; rows that repeat an id are documents
     of their own.  Other columns are not read.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc"), "text")
+    return _near_copies(docs, n, percent)
+
+
+def _near_copies(docs: DataFrame, n: int, percent: int, *more: str) -> DataFrame:
+    """``near_copies`` with ``more`` columns of ``docs``."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc"), "text", *more)
     frequent = frequent_grams(docs, n)
     repeated = texts.where("doc is not null").groupBy("doc").count().where("count > 1").select("doc")
     shared = shared_documents(texts.where("doc is not null and text is not null"), n, percent)
@@ -362,7 +367,7 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
                 grams.append(held)
         return pa.StructArray.from_arrays([pa.array(sizes, pa.int32()), pa.array(same, pa.binary()), pa.array(grams, pa.binary())], ["n", "same", "grams"])
 
-    sets = pin(texts.join(shared, "doc", "left").select("doc", measure("text", "may_link").alias("set")).select("doc", "set.*"))
+    sets = pin(texts.join(shared, "doc", "left").select("doc", *more, measure("text", "may_link").alias("set")).select("doc", *more, "set.*"))
     one = sets.where("n > 0 and same is not null").groupBy("same").agg(F.min("doc").alias("first"), F.count("*").alias("copies"), F.any_value("n").alias("n"), F.any_value("grams").alias("grams"))
     distinct = pin(one.withColumn("doc", F.xxhash64("same")))
 
@@ -376,13 +381,20 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     grouped = distinct.select("same", "doc", "first", "copies").join(found.withColumnRenamed("node", "doc"), "doc", "left").join(counts, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
     lowest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
     told = grouped.join(lowest, "component").select("same", "component_id", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    linked = sets.where("n > 0 and same is not null").join(told, "same").select("doc", "n", "component_id", "n_links")
-    alone = sets.where("n = 0 or same is null").select("doc", "n", F.col("doc").alias("component_id"), F.lit(0).cast("long").alias("n_links"))
+    linked = sets.where("n > 0 and same is not null").join(told, "same").select("doc", "n", "component_id", "n_links", *more)
+    alone = sets.where("n = 0 or same is null").select("doc", "n", F.col("doc").alias("component_id"), F.lit(0).cast("long").alias("n_links"), *more)
     own_id = docs.schema["doc_id"].dataType
-    return linked.unionByName(alone).select(F.col("doc").cast(own_id).alias("doc_id"), F.col("n").cast("long").alias("n_shingles"), F.col("component_id").cast(own_id).alias("component_id"), "n_links")
+    return linked.unionByName(alone).select(F.col("doc").cast(own_id).alias("doc_id"), F.col("n").cast("long").alias("n_shingles"), F.col("component_id").cast(own_id).alias("component_id"), "n_links", *more)
 
 
 def drop_near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id, in the columns of ``docs``."""
-    gone = near_copies(docs, n, percent).where("component_id != doc_id").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies, the one with the smallest id, in the columns of ``docs``.
+
+    Each row is judged by its own text.  Rows without an id come last, in an order that their
+    texts give; near copies that share the smallest id all stay.
+    """
+    last = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    own = F.coalesce(F.col("doc_id").cast("long"), last)
+    row = F.xxhash64(own, "text")
+    found = _near_copies(docs.select(own.alias("doc_id"), "text", row.alias("row")), n, percent, "row")
+    return docs.join(found.where("component_id != doc_id").select(F.col("row").alias("gone row")), row == F.col("gone row"), "left_anti")

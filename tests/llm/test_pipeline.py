@@ -24,6 +24,21 @@ def test_each_stage_drops_what_it_finds(spark, documents, texts, folder):
     assert ids("SentencePiece encoding and decoding") == everything
 
 
+def test_rows_are_dropped_by_their_own_text(spark, texts, folder):
+    words = texts[12].split()
+    copied, near, alone, taken = texts[13], texts[13] + " end", texts[14], " ".join(words[3:40])
+    stages = dict(corpus_pipeline.STAGES)
+
+    def left(name, rows):
+        return sorted(((r["doc_id"], r["text"]) for r in stages[name](spark, spark.createDataFrame(rows, "doc_id long, text string"), folder).collect()), key=str)
+
+    unnamed = [(None, texts[15]), (None, texts[15])]
+    assert left("exact dedup", [(1, copied), (2, copied), (2, alone), (None, copied), *unnamed]) == sorted([(1, copied), (2, alone), (None, texts[15])], key=str)
+    near_rows = [(1, copied), (2, near), (2, alone), (None, near)]
+    assert left("n-gram Jaccard join", near_rows) == sorted([(1, copied), (2, alone)], key=str)
+    assert left("benchmark decontamination", [(2, taken), (2, alone), (None, taken), (None, alone)]) == sorted([(2, alone), (None, alone)], key=str)
+
+
 def test_stages_keep_columns(spark, documents, no_documents, folder):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, documents, folder).dtypes == documents.dtypes, name
