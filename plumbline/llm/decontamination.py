@@ -5,6 +5,9 @@ meet in one place.  The search starts from the term of each phrase that is rares
 the training texts, so only few places need a closer look, and the index stores only
 postings of test terms near such rarest terms: no match can lie elsewhere.
 
+Terms that occur close together in any order are found as well, through an index
+that stores all their postings.
+
 Which terms matter is told to the readers of the training texts by bitmaps of
 fixed size, so nothing that grows with either side is broadcast.  A term that falls
 on another's bit costs some postings, never a result.
@@ -91,10 +94,13 @@ def rarest_terms(terms: DataFrame, counts: DataFrame, size: int) -> DataFrame:
     return known.select("*", F.explode(starts).alias("start")).groupBy("item", "start").agg(rarest).select("item", "rarest.place", "rarest.word").distinct()
 
 
-def build_index(texts: DataFrame, terms: DataFrame, anchors: DataFrame, size: int) -> DataFrame:
-    """Per text (doc, text): its word count and its postings of test terms near anchor terms, stored for several reads."""
+def build_index(texts: DataFrame, terms: DataFrame, anchors: DataFrame | None = None, size: int = 1) -> DataFrame:
+    """Per text (doc, text): its word count and its postings of test terms, stored for several reads.
+
+    With ``anchors``, only postings less than ``size`` words from an anchor term are stored.
+    """
     tested = np.packbits(_bitmap(terms.select(_slot(F.col("word")).alias("slot"))))
-    rare = np.packbits(_bitmap(anchors.select(_slot(F.col("word")).alias("slot"))))
+    rare = tested if anchors is None else np.packbits(_bitmap(anchors.select(_slot(F.col("word")).alias("slot"))))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_tested, is_rare = np.unpackbits(tested).astype(bool), np.unpackbits(rare).astype(bool)
@@ -149,6 +155,21 @@ def proximity_matches(found: DataFrame, queries: DataFrame, slop: int) -> DataFr
     return near.groupBy("query", "doc", "start", "terms").agg(F.count_distinct("word").alias("n")).where(F.col("n") == F.col("terms")).select("query", "doc", "start")
 
 
+def find_nearby_terms(docs: DataFrame, queries: DataFrame, slop: int) -> DataFrame:
+    """``item_id, doc_id, start``: places in ``docs`` from which all words of a query occur within ``slop`` words, in any order.
+
+    ``queries`` has rows ``item_id, text``; a word that a query repeats counts once.  Finds
+    passages whose words were moved or have others between them.  ``start`` counts words from
+    0.  NULL texts and texts without words match nothing.
+    """
+    doc = F.xxhash64("doc_id", "text").alias("doc")
+    terms = pin(item_terms(queries))
+    found = postings(build_index(docs.select(doc, "text"), terms))
+    matches = proximity_matches(found, terms.select(F.col("item").alias("query"), "word"), slop)
+    named = matches.join(terms.select(F.col("item").alias("query"), "item_id").distinct(), "query")
+    return named.join(docs.select("doc_id", doc), "doc").select("item_id", "doc_id", "start")
+
+
 def find_contamination(docs: DataFrame, items: DataFrame, size: int = 13, share: int = 20) -> DataFrame:
     """For every document: ``doc_id, n_words, n_hit, item_ids, contaminated``.
 

@@ -103,6 +103,14 @@ def test_terms_near_each_other(spark):
     assert sorted((r["doc"], r["start"]) for r in rows) == [(5, 10), (7, 3)]
 
 
+def test_terms_near_each_other_in_texts(spark):
+    rare, fill = "zeta", " ".join(["filler"] * 30)
+    texts = [(1, f"{rare} {fill} gamma x Alpha y beta"), (2, f"alpha {fill} beta gamma"), (3, f"alpha {' '.join(['between'] * 17)} gamma, beta"), (4, None)]
+    queries = [("q", "alpha beta gamma"), ("r", "zeta alpha"), ("s", None)]
+    found = decontamination.find_nearby_terms(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(queries, "item_id string, text string"), slop=20)
+    assert sorted(map(tuple, found.collect())) == [("q", 1, 31), ("q", 3, 0)]
+
+
 def test_encoding_matches_the_library(documents, texts):
     library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
     found = by_id(piece_bpe.encode_documents(documents, piece_model()))
