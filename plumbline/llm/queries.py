@@ -7,11 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.llm import decontamination, exact_dedup, jaccard_join, language_id, piece_bpe, quality, sharding, substring_dedup, token_counts, warc
+from plumbline.llm import decontamination, exact_dedup, jaccard_join, language_id, packing, piece_bpe, quality, sharding, substring_dedup, token_counts, warc
 from plumbline.session import scratch_path
 from plumbline.sources.landing import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def piece_model(folder: str | None = None) -> bytes:
@@ -19,6 +20,12 @@ def piece_model(folder: str | None = None) -> bytes:
     return piece_bpe.read_model(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
 
 
+def word_tokenizer(folder: str | None = None) -> str:
+    """The lower-casing tokenizer of a tokenizer folder, by default that in TOKENIZER_DIR."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER), encoding="utf-8") as file:
+        return file.read()
+
+
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Every page written to WARC archives and read back through their index."""
     pages, folder = read_table(spark, root, "pages"), scratch_path(spark, "archives")
@@ -70,6 +77,12 @@ def shards_by_bytes(spark: SparkSession, root: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
 
 
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents packed into sequences of 2,048 tokens."""
+    packed = packing.pack_documents(read_table(spark, root, "documents"), word_tokenizer(), size=2048, end=0)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
 def _part(parts: int) -> Column:
     """A fixed part of the documents, by checksum of the id."""
     return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(parts))
