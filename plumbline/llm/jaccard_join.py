@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.llm.components import components
-from plumbline.llm.words import SPACED_FOLDED, by_part, hash_words, mix, pack, slices, unpack, windows
+from plumbline.llm.words import SPACED_FOLDED, by_part, hash_words, mix, pack, release_memory, slices, unpack, windows
 from plumbline.session import pin
 
 #: Text bytes in which frequent n-grams are looked for, and how often they occur there.
@@ -64,6 +64,7 @@ def gram_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
 def frequent_grams(docs: DataFrame, n: int) -> bytes:
     """A bitmap of n-grams that many documents share, 2**FREQUENT_BITS bits whatever the input."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for batch in batches:
             for rows in slices(batch, "text", LOCAL_BYTES):
                 grams = np.sort(np.concatenate(gram_sets(rows.column("text"), n)))
@@ -98,6 +99,7 @@ def shared_documents(docs: DataFrame, n: int, percent: int) -> DataFrame:
     limit = np.uint64(min((1 << 64) - 1, (2 * (100 - percent) << 64) // 100))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for batch in batches:
             for rows in slices(batch, "text", LOCAL_BYTES):
                 sets = gram_sets(rows.column("text"), n)
@@ -127,6 +129,7 @@ def shared_documents(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 yield _batch(np.arange(buckets), [None] * buckets, np.split(owner, at), np.split(grams, at))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         grams, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for batch in batches:
             yield batch.filter(batch.column("part").is_valid()).select(["part", "docs", "content"])
@@ -295,6 +298,7 @@ def _compare(tiles: DataFrame, group: str, percent: int, exact: bool) -> DataFra
     If ``exact``, the pairs are links, and rows without ``b`` tell the ``n_links`` of ``a`` in one tile.
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         rows = (row for batch in batches for row in zip(*(c if pa.types.is_binary(c.type) else c.to_pylist() for c in batch.columns)))
         for (_, i, j), tile in groupby(rows, key=lambda r: r[:3]):
             _, _, _, halves, ids, sizes, content, *copies = zip(*tile)

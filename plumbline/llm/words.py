@@ -12,6 +12,7 @@ Every process computes the same hashes.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +30,17 @@ _SPACE = bytes([0x20, *range(0x09, 0x0E)])
 _powers: dict[int, np.ndarray] = {}
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Python workers outlive their tasks; without this, each keeps room for the largest task that it ever had.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def _power(base: int, n: int) -> np.ndarray:
     """base**0 .. base**(n-1) modulo 2**64, kept for the next call."""
     have = _powers.get(base)
