@@ -19,13 +19,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.llm.words import slices
+from plumbline.llm.words import release_memory, slices
 
 #: Training sample: about so many documents for each language, and at most so many distinct words of them.
 SAMPLE_DOCUMENTS = 400
 SAMPLE_WORDS = 20_000
-#: Longer words are read in pieces of so many bytes.
-WORD_BYTES = 24
+#: Longer words, such as whole sentences in scripts without blanks, are read in pieces of so many letters.
+PIECE_LETTERS = 24
 HIDDEN = 16
 #: Words a worker remembers before it starts anew; bounds its memory, not the result.
 REMEMBERED = 150_000
@@ -135,7 +135,7 @@ def fit(words: list[tuple[str, str, int]], steps: int = 500, size: int = 512, ra
     if not words:
         return net
     spoken = np.array([net.languages.index(w[0]) for w in words])
-    texts = [w[1].encode()[:WORD_BYTES] for w in words]
+    texts = [w[1].encode() for w in words]
     weight = np.array([w[2] for w in words], float)
     weight /= np.bincount(spoken, weight)[spoken] * len(net.languages)
     weights = [net.inputs, net.recurrent, net.output]
@@ -152,13 +152,16 @@ def fit(words: list[tuple[str, str, int]], steps: int = 500, size: int = 512, ra
 
 
 def training_words(docs: DataFrame) -> list[tuple[str, str, int]]:
-    """Distinct words with their counts from a bounded sample of ``docs`` (doc_id, text, lang), for each language."""
+    """Distinct words with their counts from a bounded sample of ``docs`` (doc_id, text, lang), for each language.
+
+    Long words are cut into pieces as in a prediction.
+    """
     counts = {r["lang"]: r["n"] for r in docs.where("lang is not null and text is not null").groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not counts:
         return []
     share = F.element_at(F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, SAMPLE_DOCUMENTS / n))]), F.col("lang"))
     chosen = docs.where("lang is not null and text is not null").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    words = chosen.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word")).groupBy("lang", "word").agg(F.count("*").alias("times"))
+    words = chosen.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(rf"\p{{L}}{{1,{PIECE_LETTERS}}}"), F.lit(0))).alias("word")).groupBy("lang", "word").agg(F.count("*").alias("times"))
     ranked = words.withColumn("rank", F.expr("row_number() over (partition by lang order by xxhash64(word))"))
     return [tuple(r) for r in ranked.where(F.col("rank") <= SAMPLE_WORDS).orderBy("lang", "word").select("lang", "word", "times").collect()]
 
@@ -180,9 +183,8 @@ class Reader:
         for i, word in enumerate(words):
             for run in _LETTERS.findall(word):
                 letters = run if run.isalpha() else "".join(c for c in run if c.isalpha())
-                data = letters.encode()
-                for at in range(0, len(data), WORD_BYTES):
-                    pieces.append(data[at : at + WORD_BYTES])
+                for at in range(0, len(letters), PIECE_LETTERS):
+                    pieces.append(letters[at : at + PIECE_LETTERS].encode())
                     owner.append(i)
         sums = np.zeros((len(words), self.sums.shape[1]), np.float32)
         order = sorted(range(len(pieces)), key=lambda i: len(pieces[i]))
@@ -215,6 +217,7 @@ def language(text: Column, net: Network) -> Column:
     @F.arrow_udf("struct<lang: string, score: double>")
     def predict(texts: pa.Array) -> pa.Array:
         if not held:
+            release_memory()
             held.append(Reader(net))
         names, scores = [], []
         for rows in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):

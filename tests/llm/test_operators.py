@@ -242,3 +242,20 @@ def test_empty_tables(spark, no_documents):
 def test_no_benchmark_items(spark, documents):
     found = decontamination.find_contamination(documents, spark.createDataFrame([], "item_id long, text string")).collect()
     assert found and not any(r["contaminated"] or r["n_hit"] for r in found)
+
+
+def test_language_written_without_blanks():
+    """Made-up sentences, each one long word; their ends tell the two languages apart, their beginnings don't."""
+    rng = random.Random(2)
+    sentence = lambda letters: "а" * 30 + "".join(rng.choices(letters, k=40))
+    pieces = [(lang, text[at : at + language_id.PIECE_LETTERS], 1) for lang, letters in (("x", "бвгд"), ("y", "жзик")) for text in [sentence(letters) for _ in range(50)] for at in range(0, 70, language_id.PIECE_LETTERS)]
+    reader = language_id.Reader(language_id.fit(pieces, steps=60))
+    sums = reader.read([sentence("бвгд"), sentence("жзик")])
+    assert sums[:, :2].argmax(1).tolist() == [0, 1]
+
+
+def test_training_reads_whole_words(spark):
+    word = "".join(chr(0x430 + i % 32) for i in range(100))
+    docs = spark.createDataFrame([(i, word, "x") for i in range(3)], "doc_id long, text string, lang string")
+    pieces = {w: n for _, w, n in language_id.training_words(docs)}
+    assert sum(len(w) * n for w, n in pieces.items()) == 300 and max(map(len, pieces)) <= language_id.PIECE_LETTERS
