@@ -87,5 +87,6 @@ JOBS: dict[str, Job] = {
     "report_catalog_upsert": history.report_catalog_upsert,
     "report_anomaly_model": history.report_anomaly_model,
     "report_column_drift": history.report_column_drift,
+    "candidate_keys": zone.candidate_keys,
     "table_summary_all_tables": zone.table_summary_all_tables,
 }

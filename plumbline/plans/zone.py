@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.operators import table
+from plumbline.operators import column_rules, table
 from plumbline.sources.landing import ROW_IDENTITY, ZONE_TABLES, read_table
 
 
@@ -24,3 +24,9 @@ def table_summary_all_tables(spark: SparkSession, root: str) -> DataFrame:
         for name in ZONE_TABLES
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+def candidate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """All smallest sets of columns that identify a row, for each of the six landing-zone tables."""
+    found = [(name, key) for name in ZONE_TABLES for key in column_rules.candidate_keys(read_table(spark, root, name))]
+    return spark.createDataFrame(found, "table_name string, key_columns string")
