@@ -333,3 +333,16 @@ def object_state_from_events(spark: SparkSession, root: str) -> DataFrame:
     merge_object_state(spark, table_path, events.where(F.col("attempt") > 1), 1)
     merge_object_state(spark, table_path, events.where(~(F.col("attempt") > 1)), 2)
     return read_object_state(spark, table_path)
+
+
+def missed_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Stored files that would be admitted but that no readable notification announced.
+
+    A record announces the version that it names or, without one, every version of its bucket and key.
+    """
+    listed = listing(spark, root).where(paths.rejection_reason(F.col("object_key"), F.col("size")).isNull())
+    created = explode_records(read_table(spark, root, INBOX_EVENTS)).where(F.col("event_name").startswith(CREATED))
+    versions = created.where("version_id is not null").select("version_id").distinct()
+    keys = created.where("version_id is null").select("bucket", F.col("key").alias("object_key")).distinct()
+    missed = listed.join(versions, "version_id", "left_anti").join(keys, ["bucket", "object_key"], "left_anti")
+    return missed.select("version_id", paths.s3_path(F.col("bucket"), F.col("object_key")).alias("path"), F.col("size").alias("length"), "last_modified")

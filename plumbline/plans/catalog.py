@@ -50,6 +50,7 @@ JOBS: dict[str, Job] = {
     "table_summary_by_export": exports.table_summary_by_export,
     "export_load_check": exports.export_load_check,
     "export_key_conflicts": exports.export_key_conflicts,
+    "export_audit_sample": exports.export_audit_sample,
     "stream_arrival_events": stream_arrivals.stream_arrival_events,
     "stream_admission_quarantine": stream_arrivals.stream_admission_quarantine,
     "stream_null_counts": stream_counts.stream_null_counts,
@@ -69,6 +70,7 @@ JOBS: dict[str, Job] = {
     "arrival_lag": arrivals.arrival_lag,
     "unlisted_arrivals": arrivals.unlisted_arrivals,
     "report_write_echoes": arrivals.report_write_echoes,
+    "missed_arrivals": arrivals.missed_arrivals,
     "object_state_from_events": arrivals.object_state_from_events,
     "run_latest_state": runs.run_latest_state,
     "run_outcomes_daily": runs.run_outcomes_daily,
@@ -80,6 +82,8 @@ JOBS: dict[str, Job] = {
     "header_variants": landed.header_variants,
     "profile_feeds": feeds.profile_feeds,
     "column_class_drift": feeds.column_class_drift,
+    "landed_file_schemas": feeds.landed_file_schemas,
+    "resent_records": feeds.resent_records,
     "load_report_history": history.load_report_history,
     "report_numeric_history": history.report_numeric_history,
     "report_outlier_history": history.report_outlier_history,

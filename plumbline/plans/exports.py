@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.operators import frequencies, numeric, outliers, table
+from plumbline.operators.sampling import repeatable_sample
 from plumbline.functions.text import utc_date
 from plumbline.sources.landing import CUSTOMER_ROWS, ROW_IDENTITY, customer_rows, listing
 
@@ -153,3 +154,8 @@ def export_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return per_day.where(
         (F.col("versions") > 1) & ((F.col("emails") > 1) | (F.col("countries") > 1) | (F.col("credit_limits") > 1))
     ).select("customer_id", "day", "versions", "emails", "countries", "credit_limits", fields.alias("conflicting"))
+
+
+def export_audit_sample(spark: SparkSession, root: str, n: int = 10, seed: int = 0) -> DataFrame:
+    """A fair, repeatable sample of ``n`` records of every customer export, for checks by eye."""
+    return repeatable_sample(customer_rows(spark, root), "source_version", ["row_index"], n, seed)
