@@ -75,3 +75,11 @@ def column_classes(spark: SparkSession, df: DataFrame) -> DataFrame:
     return spark.createDataFrame(
         rows, "position int, column string, data_type string, class string"
     )
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
