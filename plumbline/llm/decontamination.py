@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plumbline.functions.columns import free_name
 from plumbline.llm.words import ALNUM_FOLDED, hash_words, slices
 from plumbline.session import pin
 
@@ -200,5 +201,6 @@ def find_contamination(docs: DataFrame, items: DataFrame, size: int = 13, share:
 def drop_contaminated(docs: DataFrame, items: DataFrame, size: int = 13, share: int = 20) -> DataFrame:
     """The documents that are not contaminated, in their own columns; each row is judged by its own text."""
     row = F.xxhash64("doc_id", "text")
-    gone = find_contamination(docs.select(row.alias("doc_id"), "text"), items, size, share).where("contaminated").select(F.col("doc_id").alias("gone row"))
-    return docs.join(gone, row == F.col("gone row"), "left_anti")
+    name = free_name(docs, "gone_row")
+    gone = find_contamination(docs.select(row.alias("doc_id"), "text"), items, size, share).where("contaminated").select(F.col("doc_id").alias(name))
+    return docs.join(gone, row == F.col(name), "left_anti")

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plumbline.functions.columns import column, free_name
 from plumbline.session import pin
 
 #: Live digests per bucket that an index is laid out for.
@@ -198,9 +199,10 @@ def drop_copies(docs: DataFrame) -> DataFrame:
 
     Each row is judged by its id and text.  Of copies that all lack an id, the longest stays.
     """
-    gone = pin(find_copies(docs).where(~F.col("kept")).select(F.col("doc_id").alias("gone id"), F.col("digest").alias("gone digest")).distinct())
+    gone_id, gone_digest, one = (free_name(docs, n) for n in ("gone_id", "gone_digest", "longest_row"))
+    gone = pin(find_copies(docs).where(~F.col("kept")).select(F.col("doc_id").alias(gone_id), F.col("digest").alias(gone_digest)).distinct())
     own = F.unhex(digest(F.col("text")))
-    left = docs.join(gone, F.col("doc_id").eqNullSafe(F.col("gone id")) & (own == F.col("gone digest")), "left_anti")
-    longest = F.max_by(F.struct(*docs.columns), F.struct(F.char_length("text"), "text")).alias("longest row")
-    unnamed = left.where("doc_id is null").groupBy(own.alias("own digest")).agg(longest).select("longest row.*")
+    left = docs.join(gone, F.col("doc_id").eqNullSafe(F.col(gone_id)) & (own == F.col(gone_digest)), "left_anti")
+    longest = F.max_by(F.struct(*map(column, docs.columns)), F.struct(F.char_length("text"), "text")).alias(one)
+    unnamed = left.where("doc_id is null").groupBy(own.alias(gone_digest)).agg(longest).select(f"{one}.*")
     return left.where("doc_id is not null").unionByName(unnamed)

@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plumbline.functions.columns import free_name
 from plumbline.llm.components import components
 from plumbline.llm.words import SPACED_FOLDED, by_part, hash_words, mix, pack, release_memory, slices, unpack, windows
 from plumbline.session import pin
@@ -43,6 +44,8 @@ TILE_GRAMS = 1 << 20
 TILE_DOCS = 4096
 #: Smaller sets are counted whole when documents with n-grams of their own are sorted out.
 SMALL = 200
+#: Stand for an n-gram's document where it has several or doesn't count; no document may have these ids.
+NOBODY, SEVERAL = -(1 << 63), 1 - (1 << 63)
 
 
 def gram_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
@@ -121,11 +124,11 @@ def shared_documents(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 used = np.array([len(g) > 0 for g in sets])
                 part, docs, shared = by_part(ids[used], (found - needed)[used], buckets)
                 yield _batch(part, part, docs, shared)
-                owner = np.where(single & counts, ids[row], -1)[first]
+                owner = np.where(single & counts, ids[row], NOBODY)[first]
                 twice = ~single[first]
                 grams = grams[first]
                 at = np.searchsorted(grams, cuts)
-                owner[twice] = -2
+                owner[twice] = SEVERAL
                 yield _batch(np.arange(buckets), [None] * buckets, np.split(owner, at), np.split(grams, at))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,7 +143,7 @@ def shared_documents(docs: DataFrame, n: int, percent: int) -> DataFrame:
         order = np.argsort(grams)
         grams, owners = grams[order], owners[order]
         same = grams[1:] == grams[:-1]
-        shared = (np.r_[False, same] | np.r_[same, False])[: len(grams)] & (owners >= 0)
+        shared = (np.r_[False, same] | np.r_[same, False])[: len(grams)] & (owners > SEVERAL)
         part, docs, times = by_part(*np.unique_counts(owners[shared]), buckets)
         yield _batch(part, part, docs, times).select(["part", "docs", "content"])
 
@@ -346,7 +349,7 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     is one run.  ``component_id`` is the smallest id that links lead to, the document's own
     if it has none; ``n_links`` counts the documents that it links to directly.  NULL texts and
     texts without words have no runs and no links.  Documents without an id have no component
-    and no links.  Ids must be whole numbers, 0 or more; rows that repeat an id are documents
+    and no links.  Ids must be whole numbers; rows that repeat an id are documents
     of their own.  Other columns are not read.
     """
     return _near_copies(docs, n, percent)
@@ -401,4 +404,5 @@ def drop_near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFram
     own = F.coalesce(F.col("doc_id").cast("long"), last)
     row = F.xxhash64(own, "text")
     found = _near_copies(docs.select(own.alias("doc_id"), "text", row.alias("row")), n, percent, "row")
-    return docs.join(found.where("component_id != doc_id").select(F.col("row").alias("gone row")), row == F.col("gone row"), "left_anti")
+    gone = free_name(docs, "gone_row")
+    return docs.join(found.where("component_id != doc_id").select(F.col("row").alias(gone)), row == F.col(gone), "left_anti")

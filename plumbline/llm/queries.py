@@ -71,6 +71,12 @@ def context_limit_totals(spark: SparkSession, root: str) -> DataFrame:
     return token_counts.context_limits(token_counts.length_histogram(read_table(spark, root, "documents"), piece_model()))
 
 
+def totals_of_common_limits(spark: SparkSession, root: str) -> DataFrame:
+    """Documents and tokens of the corpus that fit common context limits, from 512 to 131,072 tokens."""
+    histogram = token_counts.length_histogram(read_table(spark, root, "documents"), piece_model())
+    return token_counts.totals_at(histogram, [512 << i for i in range(9)])
+
+
 def shards_by_bytes(spark: SparkSession, root: str) -> DataFrame:
     """All documents dealt into 16 shards of nearly equal bytes."""
     placed = sharding.shard_by_bytes(read_table(spark, root, "documents"), 16, scratch_path(spark, "slot-map"))

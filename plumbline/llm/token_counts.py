@@ -7,6 +7,8 @@ are, how many remain when documents are cut at a limit, and any length quantile.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,3 +47,24 @@ def context_limits(histogram: DataFrame) -> DataFrame:
     summed = blocked.join(offsets, "block").withColumns({"fit": F.col("docs_before") + F.sum("documents").over(within), "tokens_total": F.col("tokens_before") + F.sum(tokens).over(within)})
     longer = F.col("all_docs") - F.col("fit")
     return summed.select("n_tokens", "documents", longer.alias("longer"), "tokens_total", (F.col("tokens_total") + longer * F.col("n_tokens")).alias("tokens_within"), (F.col("fit") / F.col("all_docs")).alias("share_within"))
+
+
+def totals_at(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
+    """``context_limit, documents, tokens_fitting, tokens_within`` for any limits, whether a document has that length or not.
+
+    ``documents`` counts those that fit and ``tokens_fitting`` their tokens; ``tokens_within`` is what
+    is left of all documents when each is cut at the limit.  An empty histogram gives no rows.
+    """
+    asked = histogram.withColumn("context_limit", F.explode(F.array(*map(F.lit, sorted(set(limits))))))
+    fits, documents = F.col("n_tokens") <= F.col("context_limit"), F.col("documents")
+    return asked.groupBy("context_limit").agg(
+        F.sum(F.when(fits, documents).otherwise(0)).alias("documents"),
+        F.sum(F.when(fits, F.col("n_tokens") * documents).otherwise(0)).alias("tokens_fitting"),
+        F.sum(F.least("n_tokens", "context_limit") * documents).alias("tokens_within"),
+    )
+
+
+def length_quantiles(limits: DataFrame, shares: Sequence[float]) -> DataFrame:
+    """``share, n_tokens``: the smallest context limit that holds each share of the documents, from ``context_limits``."""
+    asked = limits.withColumn("share", F.explode(F.array(*[F.lit(float(s)) for s in sorted(set(shares))])))
+    return asked.where(F.col("share_within") >= F.col("share")).groupBy("share").agg(F.min("n_tokens").alias("n_tokens"))

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-KINDS = "doc_id long, text string, lang string, source string, n_chars long, kept string, score string, n_tokens string, part int"
+KINDS = "doc_id long, text string, lang string, source string, n_chars long, kept string, score string, n_tokens string, part int, gone_row int, gone_id int, found int"
 
 
 @pytest.fixture(scope="session")
@@ -31,7 +31,7 @@ def texts():
 @pytest.fixture(scope="session")
 def documents(spark, texts):
     """The documents as a table, with columns whose names the operators use themselves."""
-    rows = [(i, t, None if i % 5 == 0 else "en", None, None, "a", "b", "c", 1) for i, t in texts.items()]
+    rows = [(i, t, None if i % 5 == 0 else "en", None, None, "a", "b", "c", 1, 2, 3, 4) for i, t in texts.items()]
     return spark.createDataFrame(rows, KINDS).repartition(5)
 
 

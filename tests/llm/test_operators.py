@@ -259,3 +259,21 @@ def test_training_reads_whole_words(spark):
     docs = spark.createDataFrame([(i, word, "x") for i in range(3)], "doc_id long, text string, lang string")
     pieces = {w: n for _, w, n in language_id.training_words(docs)}
     assert sum(len(w) * n for w, n in pieces.items()) == 300 and max(map(len, pieces)) <= language_id.PIECE_LETTERS
+
+
+def test_any_context_limit_and_quantile(spark):
+    lengths = [2, 2, 5, 9, 9, 9, 40]
+    histogram = spark.createDataFrame([(n, lengths.count(n)) for n in set(lengths)], "n_tokens long, documents long")
+    found = token_counts.totals_at(histogram, [1, 2, 7, 40, 100]).collect()
+    assert {r["context_limit"]: tuple(r)[1:] for r in found} == {
+        limit: (sum(n <= limit for n in lengths), sum(n for n in lengths if n <= limit), sum(min(n, limit) for n in lengths)) for limit in (1, 2, 7, 40, 100)
+    }
+    quantiles = token_counts.length_quantiles(token_counts.context_limits(histogram), [0.1, 0.5, 0.9, 1]).collect()
+    assert {r["share"]: r["n_tokens"] for r in quantiles} == {0.1: 2, 0.5: 9, 0.9: 40, 1.0: 40}
+
+
+def test_negative_ids_link(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(-5, text), (3, text), (-1, text + " a"), (-2, "something else"), (0, text + " b")]
+    found = by_id(jaccard_join.near_copies(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90))
+    assert {i: (r["component_id"], r["n_links"]) for i, r in found.items()} == {-5: (-5, 3), 3: (-5, 3), -1: (-5, 3), 0: (-5, 3), -2: (-2, 0)}
