@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plumbline.functions.columns import free_name
 from plumbline.llm import decontamination, exact_dedup, jaccard_join, language_id, piece_bpe
 from plumbline.llm.queries import piece_model
 from plumbline.session import scratch_path
@@ -18,9 +19,9 @@ from plumbline.sources.landing import read_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognisable language, that is without any letter, and fill in missing ``lang`` values."""
     net = language_id.fit(language_id.training_words(docs))
-    found = language_id.language(F.col("text"), net)["lang"]
-    kept = docs.select(*docs.columns, found.alias("found in text")).where(F.col("found in text") != language_id.UNKNOWN)
-    return kept.withColumn("lang", F.coalesce("lang", "found in text")).select(docs.columns)
+    found = free_name(docs, "found")
+    kept = docs.withColumn(found, language_id.language(F.col("text"), net)["lang"]).where(F.col(found) != language_id.UNKNOWN)
+    return kept.withColumn("lang", F.coalesce("lang", found)).drop(found)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
