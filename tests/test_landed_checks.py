@@ -123,3 +123,21 @@ def test_every_row_is_drawn_equally_often(spark):
         times.update(r["id"] for r in union.collect())
     # 25 draws are expected for each row; six standard deviations are about 26.
     assert len(times) == 40 and sum((n - 25) ** 2 / 25 for n in times.values()) < 75
+
+
+def test_made_up_files_that_come_again_or_unannounced(spark, tmp_dir):
+    """Made-up files: the second repeats two rows of the first, under another feed; the third has other column names."""
+    files = {"v1": ["a,b", "1,x", "1,x", "2,"], "v2": ["a,b", "2", "1,x", "1,x,surplus", "9,9"], "v3": ["a,c", "1,x"]}
+    objects = [(v, "b", f"incoming/{v}/a file.csv", 9, datetime(2026, 5, i)) for i, v in enumerate(files, 1)]
+    spark.createDataFrame(objects, "version_id string, bucket string, object_key string, size long, last_modified timestamp").write.parquet(f"{tmp_dir}/inbox_objects.parquet")
+    lines = [(v, i, line) for v, own in files.items() for i, line in enumerate(own, 1)]
+    spark.createDataFrame(lines, "version_id string, line_no long, line string").write.parquet(f"{tmp_dir}/inbox_lines.parquet")
+    found = feeds.resent_records(spark, tmp_dir).collect()
+    assert [(r["version_id"], r["origin_version"], r["resent_rows"], r["file_rows"]) for r in found] == [("v2", "v1", 3, 4)]
+
+    def event(name, key, **version):
+        return json.dumps({"Records": [{"eventName": name, "s3": {"bucket": {"name": "b"}, "object": {"key": key, **version}}}]})
+
+    bodies = [event("ObjectCreated:Put", "incoming/v1/a+file.csv"), event("ObjectCreated:Put", "incoming/v2/a+file.csv", versionId="older"), event("ObjectRemoved:Delete", "incoming/v3/a+file.csv"), event("ObjectCreated:Put", "incoming/v3/a+file.csv")[:-1]]
+    spark.createDataFrame([(b,) for b in bodies], "body string").write.parquet(f"{tmp_dir}/inbox_events.parquet")
+    assert sorted(r["version_id"] for r in arrivals.missed_arrivals(spark, tmp_dir).collect()) == ["v2", "v3"]
