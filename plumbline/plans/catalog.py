@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plumbline.plans import arrivals, exports, feeds, history, landed, report, runs, table_profile, zone
 from plumbline.streaming import arrivals as stream_arrivals
 from plumbline.streaming import counts as stream_counts
+from plumbline.streaming import exports as stream_exports
 from plumbline.streaming import reports as stream_reports
 from plumbline.streaming import runs as stream_runs
 
@@ -51,6 +52,10 @@ JOBS: dict[str, Job] = {
     "export_load_check": exports.export_load_check,
     "export_key_conflicts": exports.export_key_conflicts,
     "export_audit_sample": exports.export_audit_sample,
+    "joint_outliers": exports.joint_outliers,
+    "export_profile_to_date": stream_exports.export_profile_to_date,
+    "export_value_drift": stream_exports.export_value_drift,
+    "load_exports_once": stream_exports.load_exports_once,
     "stream_arrival_events": stream_arrivals.stream_arrival_events,
     "stream_admission_quarantine": stream_arrivals.stream_admission_quarantine,
     "stream_null_counts": stream_counts.stream_null_counts,

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.operators import frequencies, numeric, outliers, table
+from plumbline.operators import joint_outliers as joint
 from plumbline.operators.sampling import repeatable_sample
 from plumbline.functions.text import utc_date
 from plumbline.sources.landing import CUSTOMER_ROWS, ROW_IDENTITY, customer_rows, listing
@@ -159,3 +160,20 @@ def export_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
 def export_audit_sample(spark: SparkSession, root: str, n: int = 10, seed: int = 0) -> DataFrame:
     """A fair, repeatable sample of ``n`` records of every customer export, for checks by eye."""
     return repeatable_sample(customer_rows(spark, root), "source_version", ["row_index"], n, seed)
+
+
+#: The 0.999 quantile of the chi-squared distribution with 4 degrees of freedom.
+FAR = 18.467
+MEASURES = ["customer_id", "credit_limit", "orders_count", "lifetime_value"]
+
+
+def joint_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Customer records whose numbers are unusual in combination; ``normal_alone`` tells those where each number is within its column's fences."""
+    rows = customer_rows(spark, root).select(*IDENTITY, *MEASURES)
+    found = joint.joint_outliers(rows, MEASURES, IDENTITY, FAR)
+    # One row per measure.
+    fences = {r["column"]: (r["lower"], r["upper"]) for r in outliers.iqr_fences(rows.select(*MEASURES)).collect()}
+    normal = F.lit(True)
+    for name, (lower, upper) in fences.items():
+        normal &= F.col(name).between(lower, upper)
+    return found.select(*IDENTITY, "round", "distance", normal.alias("normal_alone"))
