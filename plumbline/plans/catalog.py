@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumbline.plans import arrivals, exports, feeds, history, landed, report, runs, table_profile, zone
+from plumbline.plans import arrivals, exports, feeds, history, landed, repair, report, runs, table_profile, zone
 from plumbline.streaming import arrivals as stream_arrivals
 from plumbline.streaming import counts as stream_counts
 from plumbline.streaming import exports as stream_exports
@@ -89,6 +89,7 @@ JOBS: dict[str, Job] = {
     "column_class_drift": feeds.column_class_drift,
     "landed_file_schemas": feeds.landed_file_schemas,
     "resent_records": feeds.resent_records,
+    "repair_stored_reports": repair.repair_stored_reports,
     "load_report_history": history.load_report_history,
     "report_numeric_history": history.report_numeric_history,
     "report_outlier_history": history.report_outlier_history,

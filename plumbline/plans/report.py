@@ -10,10 +10,11 @@ join.  An empty section is an empty array or map, never NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions import paths
+from plumbline.functions.numbers import percent_of
 from plumbline.functions.text import utc_iso
 from plumbline.functions.columns import column, non_numeric_columns, numeric_columns
 from plumbline.operators import frequencies, numeric, outliers, table
@@ -29,14 +30,33 @@ from plumbline.sources.landing import (
 )
 
 
-def _ordered(rows: DataFrame, fields: list[str], name: str) -> DataFrame:
-    """One row holding ``rows`` as an array of structs in position order."""
+def _ordered(rows: DataFrame, fields: list[str], name: str, keys: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """One row per group holding ``rows`` as an array of structs in position order."""
     entry = F.struct(F.col("position"), F.struct(*fields).alias("e"))
-    return rows.agg(
+    return rows.groupBy(*map(column, keys)).agg(
         F.transform(F.sort_array(F.collect_list(entry)), lambda x: x["e"]).alias(name)
     )
 
 
+def _top_values(counts: DataFrame, keys: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """One row per group holding the top values by column name."""
+    by = [column(k) for k in keys]
+    per_column = counts.groupBy(*by, "position", "column").agg(
+        F.transform(
+            F.sort_array(F.collect_list(F.struct("rank", F.struct("value", "count").alias("e")))),
+            lambda x: x["e"],
+        ).alias("top")
+    )
+    return per_column.groupBy(*by).agg(
+        F.map_from_entries(
+            F.transform(
+                F.sort_array(F.collect_list(F.struct("position", "column", "top"))),
+                lambda x: F.struct(x["column"].alias("key"), x["top"].alias("value")),
+            )
+        ).alias("value_counts")
+    )
+
+
 def profile_report(
     df: DataFrame,
     identity: list[str] | tuple[str, ...] | None = None,
@@ -70,20 +90,7 @@ def profile_report(
     numeric_section = _ordered(ns, ["column", *numeric.STATS], "numeric_stats")
     text_section = _ordered(ts, ["column", *frequencies.TEXT_STATS], "text_stats")
     outlier_section = _ordered(out, ["column", "num_outliers", "min_outlier", "max_outlier"], "outliers")
-    per_column = vc.groupBy("position", "column").agg(
-        F.transform(
-            F.sort_array(F.collect_list(F.struct("rank", F.struct("value", "count").alias("e")))),
-            lambda x: x["e"],
-        ).alias("top")
-    )
-    value_section = per_column.agg(
-        F.map_from_entries(
-            F.transform(
-                F.sort_array(F.collect_list(F.struct("position", "column", "top"))),
-                lambda x: F.struct(x["column"].alias("key"), x["top"].alias("value")),
-            )
-        ).alias("value_counts")
-    )
+    value_section = _top_values(vc)
     sample_section = table.sample_rows(df, sample_size).agg(
         F.collect_list(F.struct(*[column(c) for c in df.columns])).alias("sample")
     )
@@ -103,6 +110,45 @@ def profile_report(
     )
 
 
+def profile_reports(df: DataFrame, key: str, sample_size: int = 10, top_k: int = 5) -> DataFrame:
+    """The six data sections of ``profile_report`` for each group of ``df``, from shared scans: key, sections...
+
+    ``key`` is a text column, the last one of ``df``, and no part of the reports.  The number of
+    Spark jobs doesn't depend on the number of groups.
+    """
+    data, width = [c for c in df.columns if c != key], len(df.columns) - 1
+    cols = [c for c in non_numeric_columns(df) if c.name != key]
+    ranked = pin(outliers.order_statistics(df, [key])) if numeric_columns(df) else None
+    freq = frequencies.frequency_table(df, [key], cols) if cols else None
+    counts = frequencies.top_values(freq, [key], cols, top_k) if cols else frequencies.value_counts(df, [key], top_k).where("column is null")
+    texts = frequencies.text_stats(df, [key], freq=freq).where(F.col("position") <= width)
+    order = Window.partitionBy(column(key)).orderBy("place")
+    first = df.select(column(key), F.struct(*map(column, data)).alias("row"), F.monotonically_increasing_id().alias("place"))
+    sample = first.withColumn("position", F.row_number().over(order)).where(F.col("position") <= sample_size)
+    sections = [
+        _ordered(numeric.numeric_stats(df, [key], ranked=ranked), ["column", *numeric.STATS], "numeric_stats", [key]),
+        _ordered(texts, ["column", *frequencies.TEXT_STATS], "text_stats", [key]),
+        _ordered(sample, ["row"], "sample", [key]).select(column(key), F.transform("sample", lambda x: x["row"]).alias("sample")),
+        _ordered(outliers.outlier_summary(df, [key], ranked=ranked), ["column", "num_outliers", "min_outlier", "max_outlier"], "outliers", [key]),
+        _top_values(counts, [key]),
+    ]
+    missing = percent_of(F.col("total_missing_cells"), F.col("rows") * width)
+    report = table.table_summary(df, [key]).select(
+        column(key),
+        F.struct(
+            "rows",
+            F.lit(width).alias("columns"),
+            F.struct("total_duplicates", "duplicate_percentage").alias("duplicates"),
+            F.struct("total_missing_cells", missing.alias("missing_percentage")).alias("missing"),
+        ).alias("summary"),
+    )
+    for section in sections:
+        name, kind = section.columns[-1], section.schema[-1].dataType
+        nothing = F.create_map() if name == "value_counts" else F.array()
+        report = report.join(section, key, "left").withColumn(name, F.coalesce(name, nothing.cast(kind)))
+    return report
+
+
 def job_info_section(path: Column, run_id: Column, processed_at: Column | None = None) -> Column:
     """run_id, file_name (last path segment), s3_path and processed_at (UTC ISO text)."""
     stamp = processed_at if processed_at is not None else utc_iso(F.current_timestamp())
