@@ -59,3 +59,12 @@ def test_no_inverse_and_no_rows(spark):
     for names in (["a", "b"], ["a", "c"]):
         assert joint.joint_outliers(df, names, ["id"], 1.0).count() == 0
     assert joint.joint_outliers(df.where("id < 0"), ["a", "b"], ["id"], 1.0).count() == 0
+
+
+def test_most_rounds_leave_out_the_rows_near_the_mean(spark, monkeypatch):
+    x, read, found = np.random.default_rng(7).lognormal(0, 0.5, (2000, 2)), [], joint.moments
+    monkeypatch.setattr(joint, "moments", lambda rows, names: read.append(found(rows, names)) or read[-1])
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(x.tolist())], "id int, a double, b double")
+    got = {r["id"]: r["round"] for r in joint.joint_outliers(df, ["a", "b"], ["id"], 13.8).collect()}
+    assert got == {i: k for i, (k, _) in rounds(x, 13.8).items()}
+    assert 2 * sum(m.count > len(x) / 2 for m in read) <= max(got.values()) + 1
