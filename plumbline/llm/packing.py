@@ -40,11 +40,11 @@ _WIDE = re.compile(r"[^\x00-\xff]")
 class Remembered(dict):
     """A function's results by argument; starts anew when full, which bounds its memory."""
 
-    def __init__(self, make: Callable[[str], bytes]):
+    def __init__(self, make: Callable[[str | bytes], bytes]):
         super().__init__()
         self.make = make
 
-    def __missing__(self, key: str) -> bytes:
+    def __missing__(self, key: str | bytes) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
         self[key] = value = self.make(key)
@@ -54,9 +54,9 @@ class Remembered(dict):
 class WordEncoder:
     """Token ids of texts by a byte-level BPE tokenizer that lower-cases and drops white space.
 
-    Texts of Latin-1 characters, which normalisation only lower-cases, are cut by the tokenizer's
-    own pattern; each distinct part is encoded once and remembered.  Other texts are cut at white
-    space, and the tokenizer encodes each distinct word as a whole.
+    Texts are cut at white space, which no token spans, and each distinct word is encoded once and
+    remembered.  Words of texts in Latin-1, which normalisation only lower-cases, are cut further by the
+    tokenizer's own pattern, and their parts are remembered too.  Other words go to the tokenizer as a whole.
     """
 
     def __init__(self, tokenizer: str):
@@ -69,12 +69,15 @@ class WordEncoder:
         # The vocabulary writes printable Latin-1 bytes as themselves and the others, in order, as characters from 256 on.
         hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
         self.letters = {b: chr(256 + i) for i, b in enumerate(hidden)}
-        self.words, self.written = Remembered(self._word), Remembered(self._part)
+        self.words, self.plain, self.written = Remembered(self._word), Remembered(self._plain_word), Remembered(self._part)
 
     def _part(self, part: str) -> bytes:
         written = part if part.isascii() and part.isprintable() else part.encode().decode("latin-1").translate(self.letters)
         return array("I", [t.id for t in self.model.tokenize(written)]).tobytes()
 
+    def _plain_word(self, word: bytes) -> bytes:
+        return b"".join(map(self.written.__getitem__, self.parts.findall(word.decode("latin-1"))))
+
     def _word(self, word: str) -> bytes:
         return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
@@ -82,7 +85,8 @@ class WordEncoder:
         """The ids as little-endian unsigned 32-bit integers."""
         plain = text.isascii() or not _WIDE.search(text)
         if plain and not self.special.search(text):
-            return b"".join(map(self.written.__getitem__, self.parts.findall(text.lower())))
+            # Bytes are split at ASCII white space only.
+            return b"".join(map(self.plain.__getitem__, text.lower().encode("latin-1").split()))
         return b"".join(map(self.words.__getitem__, _SPACED.findall(text)))
 
 

@@ -28,6 +28,12 @@ def test_pieces_are_the_tokenizers_and_lie_side_by_side(spark, texts):
     assert len(ends) == max(-(-sum(ends.values()) // 300), sum(r["length"] > 150 for r in packed))
 
 
+def test_words_are_looked_up_whole():
+    encoder, text = packing.WordEncoder(word_tokenizer()), "It's here, it's\there,\xa0É½"
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == Tokenizer.from_str(word_tokenizer()).encode(text, add_special_tokens=False).ids
+    assert [w.decode("latin-1") for w in encoder.plain] == ["it's", "here,", "here,\xa0é½"]
+
+
 def test_no_documents_no_pieces(no_documents):
     assert packing.pack_documents(no_documents, word_tokenizer()).collect() == []
 
