@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.plans.landed_files import LandedFile, admitted_files, profile_files
+from plumbline.plans.landed_files import FILES_AT_ONCE, LandedFile, admitted_files, profile_files
 from plumbline.session import pin
 from plumbline.sources import batches
 from plumbline.sources.folder_listing import FORMAT, register
@@ -66,7 +66,7 @@ def watch_folder(
     inbox: str,
     output_root: str,
     workdir: str,
-    files_at_once: int = 1000,
+    files_at_once: int = FILES_AT_ONCE,
     parallel: int = 8,
 ) -> None:
     """Profile every file of ``inbox`` that was not handled before, then stop."""
