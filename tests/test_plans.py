@@ -41,6 +41,18 @@ def test_top_values_are_cut_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_top_values_hold_few_columns_in_a_task(spark, tmp_dir):
+    names = [f"c{i}" for i in range(40)]
+    rows = [(key, *[f"{name}{key}" for name in names]) for key in ("a", "a", "b", None)]
+    spark.createDataFrame(rows, ", ".join(f"{c} string" for c in ["key", *names])).write.parquet(f"{tmp_dir}/wide")
+    top = frequencies.value_counts(spark.read.parquet(f"{tmp_dir}/wide"), ["key"])
+    scans = [line.split("]")[0] for line in scan_columns(plan_of(top))]
+    assert scans and all(scan.count("#") <= 4 for scan in scans)
+    want = {(key, name, 1, f"{name}{key}", n) for name in names for key, n in (("a", 2), ("b", 1), (None, 1))}
+    want |= {(key, "key", 1, key, n) for key, n in (("a", 2), ("b", 1), (None, 1))}
+    assert {tuple(r) for r in top.select("key", "column", "rank", "value", "count").collect()} == want
+
+
 def test_summary_is_one_grouping_of_rows(spark):
     plan = plan_of(table.table_summary(customer_rows(spark, data_dir("sf0.001"))))
     assert plan.count("FileScan parquet") == 1
